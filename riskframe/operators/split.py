@@ -104,12 +104,17 @@ def stratified_split(df: DataFrame, test: float = 0.15, validation: float = 0.15
         F.when(F.col("_n_test") == 1, F.lit("test"))
         .when(F.col("_n_validation") == 1, F.lit("validation"))
         .otherwise(F.lit("train")).alias(split_col))
-    chunks = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(0), F.ceil(F.col(f"_n_{p}") / F.lit(CHUNK)).cast("int") - 1),
-                    lambda i, p=p: F.struct(F.lit(p).alias("part"), i.alias("idx"),
-                                            F.least(F.lit(CHUNK), F.col(f"_n_{p}") - i * CHUNK)
-                                            .cast("int").alias("cnt")))
-        for p in PARTS]))
+    def part_chunks(p: str):
+        n = F.col(f"_n_{p}")
+
+        def chunk(i):
+            return F.struct(F.lit(p).alias("part"), i.alias("idx"),
+                            F.least(F.lit(CHUNK), n - i * CHUNK).cast("int").alias("cnt"))
+
+        idx = F.when(n > 0, F.sequence(F.lit(0), F.ceil(n / F.lit(CHUNK)).cast("int") - 1))
+        return F.transform(F.coalesce(idx, F.array().cast("array<int>")), chunk)
+
+    chunks = F.flatten(F.array(*[part_chunks(p) for p in PARTS]))
     multi = (counted.filter(F.col("_m") > 1)
              .select(*key_cols, label, *other,
                      F.explode(F.filter(chunks, lambda s: s["cnt"] > 0)).alias("_c"))

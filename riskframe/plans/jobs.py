@@ -235,3 +235,48 @@ def standard_scale_job(spark: SparkSession, data_root: str) -> DataFrame:
     split = run.split_features().select(SOURCE_COL, KEY_COL, "split", *FEATURES)
     scaler = fit_standard_scaler(split.filter(F.col("split") == "train"), list(FEATURES))
     return scaler.transform(split).select(SOURCE_COL, KEY_COL, "split", *FEATURES)
+
+
+# --- loss logs --------------------------------------------------------------------------
+def best_iteration_job(spark: SparkSession, data_root: str) -> DataFrame:
+    from riskframe.operators.fitlog import best_iteration
+
+    return best_iteration(read_table(spark, data_root, "fit_log"))
+
+
+def fit_time_report_job(spark: SparkSession, data_root: str) -> DataFrame:
+    from riskframe.operators.fitlog import fit_time_report
+
+    return fit_time_report(read_table(spark, data_root, "fit_log"))
+
+
+# --- profile requests -------------------------------------------------------------------
+def _checked_requests(spark: SparkSession, data_root: str) -> DataFrame:
+    from riskframe.operators.requests import domain_check
+
+    return domain_check(read_table(spark, data_root, "profile_requests"))
+
+
+def domain_check_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Parsed fields and violations per request; invalid requests written to a reject table."""
+    from riskframe.operators.requests import rejected_requests
+    from riskframe.session import fresh_dir
+
+    checked = _checked_requests(spark, data_root)
+    rejects = fresh_dir(spark, "rejects", "domain_check")
+    rejected_requests(checked).write.mode("overwrite").parquet(rejects)
+    return checked
+
+
+def factor_flags_job(spark: SparkSession, data_root: str) -> DataFrame:
+    from riskframe.operators.requests import request_factors, valid_requests
+
+    return request_factors(valid_requests(_checked_requests(spark, data_root)))
+
+
+def align_features_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Valid requests as vectors in the trained feature order of the feature table."""
+    from riskframe.operators.requests import align_features, valid_requests
+
+    order = PreparationRun(spark, data_root).feature_model().feature_names()
+    return align_features(valid_requests(_checked_requests(spark, data_root)), order)
