@@ -18,6 +18,8 @@ from riskframe.session import path_exists, path_fingerprint, table_path, work_di
 from riskframe.sources.ingest import Ingested, ingest_sources, write_ingest_outputs
 from riskframe.sources.registry import SOURCES, TABLE_SCHEMAS, SourceSpec
 
+QUARANTINE_SCHEMA = ("table_name string, source_row_id long, reason string, record string, "
+                     "source string")
 SOURCE_TABLES = sorted({s.table for s in SOURCES} | {s.label_table for s in SOURCES if s.label_table})
 
 
@@ -64,7 +66,7 @@ class PreparationRun:
 
     def quarantine(self) -> DataFrame:
         self.ingest_report()
-        return self.spark.read.parquet(self.path("ingest/quarantine"))
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.path("ingest/quarantine"))
 
     # stage: unified ------------------------------------------------------------------
     def unified(self) -> DataFrame:
