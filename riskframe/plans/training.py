@@ -188,7 +188,7 @@ class TrainingRun(PreparationRun):
     # evaluation ----------------------------------------------------------------------
     def scored(self, saved: SavedModel, split: str) -> DataFrame:
         rows = self.part(split)
-        return saved.score(rows.drop("split") if not saved.metadata.get("scaler") else rows.drop("split"))
+        return saved.score(rows.drop("split"))
 
     def evaluation(self, saved: SavedModel, splits: tuple[str, ...]) -> DataFrame:
         parts = self.parts().filter(F.col("split").isin(*splits))

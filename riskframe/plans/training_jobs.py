@@ -6,7 +6,7 @@ by the next (and a rerun after a stop resumes from the last finished stage).
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,9 +167,7 @@ def _member_scores(run: TrainingRun, splits: tuple[str, ...]) -> DataFrame:
     for m, saved in members.items():
         out = saved.model.setProbabilityCol(f"_prob_{m}").setRawPredictionCol(f"_raw_{m}") \
             .setPredictionCol(f"_pred_{m}").transform(out)
-        out = out.withColumn(f"p_{m}", F.col(f"_prob_{m}").getItem(1) if False else
-                             __import__("pyspark.ml.functions", fromlist=["vector_to_array"])
-                             .vector_to_array(F.col(f"_prob_{m}"))[1])
+        out = out.withColumn(f"p_{m}", vector_to_array(F.col(f"_prob_{m}"))[1])
     return out.select(SOURCE_COL, KEY_COL, TARGET, "split", *[f"p_{m}" for m in MEMBERS])
 
 
@@ -225,8 +223,6 @@ def score_request_rows(valid: DataFrame, saved: SavedModel, key: str = "request_
     names = saved.feature_names
     features = F.array(*[F.col(f).cast("double") if f in FEATURES else F.lit(0.0) for f in names])
     vec = valid.withColumn("features", array_to_vector(features))
-    from pyspark.ml.functions import vector_to_array
-
     out = saved.model.transform(vec).withColumn("probability", vector_to_array("probability")[1])
     pred = (F.col("probability") > 0.5).cast("int")
     return out.select(
