@@ -52,6 +52,18 @@ def class_weight_col(label: str = TARGET, positive: float = POSITIVE_WEIGHT):
     return F.when(F.col(label) == 1, F.lit(float(positive))).otherwise(F.lit(1.0))
 
 
+# Rows per training partition: about 100 MB of dense feature vectors.  Boosting runs several
+# jobs per round, so small inputs must not be spread over many near-empty tasks.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def sized_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in as many partitions as its size needs (never more than it has without a shuffle)."""
+    want = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    have = rows.rdd.getNumPartitions()
+    return rows.coalesce(want) if want <= have else rows.repartition(want)
+
+
 def fit_gbt(train: DataFrame, params: dict, label: str = TARGET,
             features_col: str = "features") -> GBTClassificationModel:
     """Fit a boosted-tree classifier on rows holding a vector column and the label."""
@@ -178,7 +190,8 @@ class TrainingRun(PreparationRun):
     def fitted(self, profile: str, params: dict | None = None, suffix: str = "") -> SavedModel:
         path = self.model_path(profile, suffix)
         if not path_exists(self.spark, f"{path}/metadata/_SUCCESS"):
-            train = self.training_vectors().persist()
+            vectors = self.training_vectors()
+            train = sized_for_training(vectors, vectors.count()).persist()
             model = fit_gbt(train, params or PROFILES[profile])
             SavedModel(model, self.metadata({"profile": profile, "params": params or PROFILES[profile]})
                        ).save(self.spark, path)

@@ -19,8 +19,10 @@ from riskframe.plans.training import (
     PROFILES,
     SavedModel,
     TrainingRun,
+    class_weight_col,
     fit_gbt,
     round_losses,
+    sized_for_training,
 )
 from riskframe.session import fresh_dir
 from riskframe.sources.ingest import read_table
@@ -133,9 +135,10 @@ def cross_validated_tuning_job(spark: SparkSession, data_root: str, folds: int =
     from pyspark.ml.classification import GBTClassifier
 
     run = _run(spark, data_root)
-    train = (run.training_vectors()
-             .withColumn("weight", F.when(F.col(TARGET) == 1, 1.5).otherwise(1.0))
-             .withColumn(TARGET, F.col(TARGET).cast("double")))
+    vectors = run.training_vectors()
+    train = (sized_for_training(vectors, vectors.count())
+             .withColumn("weight", class_weight_col())
+             .withColumn(TARGET, F.col(TARGET).cast("double"))).persist()
     gbt = GBTClassifier(labelCol=TARGET, featuresCol="features", weightCol="weight", maxIter=20,
                         subsamplingRate=0.8, seed=42)
     grid = (ParamGridBuilder().addGrid(gbt.maxDepth, [4, 6]).addGrid(gbt.stepSize, [0.05, 0.1])
@@ -144,6 +147,7 @@ def cross_validated_tuning_job(spark: SparkSession, data_root: str, folds: int =
     cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, seed=42, parallelism=2)
     model = cv.fit(train)
+    train.unpersist()
     rows = []
     for params, score in zip(grid, model.avgMetrics):
         named = {p.name: v for p, v in params.items()}
