@@ -63,8 +63,12 @@ def roc_auc(df: DataFrame, label: str = "y", score: str = "p",
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = per_score.groupBy(*g).agg(
             F.percentile_approx("_s", probs, 10_000).alias("_bounds"))  # one row per group
-        bucketed = per_score.join(F.broadcast(bounds), on=g) if g else per_score.crossJoin(
-            F.broadcast(bounds))
+        # ``bounds`` has one row per group (at most 1023 cut points each), so it is broadcast.
+        keys = g or ["_one"]
+        if not g:
+            per_score = per_score.withColumn("_one", F.lit(0))
+            bounds = bounds.withColumn("_one", F.lit(0))
+        bucketed = per_score.join(F.broadcast(bounds), on=keys)
         bucketed = bucketed.withColumn(
             "_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_s")))).drop("_bounds")
     else:
@@ -106,7 +110,7 @@ def class_report(df: DataFrame, label: str = "y", prediction: str = "prediction"
                  n.alias("support")),
     )
     return c.select(F.explode(rows).alias("r")).select(
-        "r.label", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("long"))
+        "r.label", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("long").alias("support"))
 
 
 def evaluation_row(scored: DataFrame, label: str, probability: str, prediction: str,
