@@ -77,13 +77,14 @@ def persist_and_reload_model_job(spark: SparkSession, data_root: str) -> DataFra
     loaded = SavedModel.load(spark, path)
     if loaded.feature_names != saved.feature_names:
         raise AssertionError("reloaded model lost the trained feature order")
-    test = run.part("test")
-    before = saved.score(test).select(SOURCE_COL, KEY_COL, F.col("probability").alias("probability_saved"),
-                                      F.monotonically_increasing_id().alias("_row"))
-    after = loaded.score(test).select(F.col("probability").alias("probability_loaded"),
-                                      F.monotonically_increasing_id().alias("_row"))
-    return before.join(after, "_row").select(SOURCE_COL, KEY_COL, "probability_saved",
-                                             "probability_loaded")
+    # both models score the same rows in one pass, so rows pair up without a join
+    rows = saved.prepare(run.part("test"))
+    for tag, model in (("saved", saved.model), ("loaded", loaded.model)):
+        rows = model.copy().setProbabilityCol(f"_prob_{tag}").setRawPredictionCol(f"_raw_{tag}") \
+            .setPredictionCol(f"_pred_{tag}").transform(rows)
+    return rows.select(SOURCE_COL, KEY_COL,
+                       vector_to_array("_prob_saved")[1].alias("probability_saved"),
+                       vector_to_array("_prob_loaded")[1].alias("probability_loaded"))
 
 
 def feature_importance_job(spark: SparkSession, data_root: str) -> DataFrame:
