@@ -277,3 +277,24 @@ def test_domain_check_odd_inputs(spark):
     assert got["r3"]["violations"] == ["stress_level"]
     assert got["r4"]["violations"] == ["stress_level", "workload", "sleep_quality", "support",
                                        "screen_time", "social_media", "work_setup"]
+
+
+@pytest.mark.parametrize("with_null", [False, True])
+def test_corr_matrix_matches_numpy(spark, with_null):
+    from riskframe.operators.correlation import corr_matrix
+
+    rnd = np.random.default_rng(4)
+    a = rnd.normal(1000.0, 1.0, size=200)  # large offset, small spread
+    b = 0.5 * a + rnd.normal(size=200)
+    c = np.full(200, 3.0)  # constant column
+    rows = [(float(x), float(y), float(z)) for x, y, z in zip(a, b, c)]
+    if with_null:
+        rows.append((None, 1.0, 3.0))
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {(r["feature_i"], r["feature_j"]): r["corr"] for r in corr_matrix(df, ["a", "b", "c"]).collect()}
+    assert len(got) == 9
+    # pairwise complete: a row with a null in either column takes no part
+    assert got[("a", "b")] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
+    assert got[("a", "b")] == got[("b", "a")]
+    assert got[("a", "a")] == 1.0
+    assert got[("a", "c")] is None and got[("c", "c")] is None
