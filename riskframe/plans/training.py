@@ -52,14 +52,22 @@ def class_weight_col(label: str = TARGET, positive: float = POSITIVE_WEIGHT):
     return F.when(F.col(label) == 1, F.lit(float(positive))).otherwise(F.lit(1.0))
 
 
-# Rows per training partition: about 100 MB of dense feature vectors.  Boosting runs several
-# jobs per round, so small inputs must not be spread over many near-empty tasks.
+# Rows per training partition: at most about 100 MB of dense feature vectors, and at least
+# enough rows that a task outweighs its scheduling cost (boosting runs several jobs per round).
 ROWS_PER_PARTITION = 1_000_000
+MIN_ROWS_PER_PARTITION = 50_000
+
+
+def training_partitions(n_rows: int, parallelism: int) -> int:
+    """Partitions for ``n_rows`` training rows: spread over the cores while each task keeps
+    at least ``MIN_ROWS_PER_PARTITION`` rows, and never above ``ROWS_PER_PARTITION`` rows."""
+    spread = min(max(1, parallelism), max(1, n_rows // MIN_ROWS_PER_PARTITION))
+    return max(spread, -(-n_rows // ROWS_PER_PARTITION))
 
 
 def sized_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """``rows`` in as many partitions as its size needs (never more than it has without a shuffle)."""
-    want = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    """``rows`` in as many partitions as ``training_partitions`` asks for."""
+    want = training_partitions(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
     have = rows.rdd.getNumPartitions()
     return rows.coalesce(want) if want <= have else rows.repartition(want)
 

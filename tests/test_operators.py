@@ -298,3 +298,11 @@ def test_corr_matrix_matches_numpy(spark, with_null):
     assert got[("a", "b")] == got[("b", "a")]
     assert got[("a", "a")] == 1.0
     assert got[("a", "c")] is None and got[("c", "c")] is None
+
+
+def test_training_partitions_bounds():
+    from riskframe.plans.training import training_partitions
+
+    assert training_partitions(10_000, 8) == 1  # small inputs stay in one task
+    assert training_partitions(560_000, 8) == 8  # spread over the cores
+    assert training_partitions(5_000_000_000, 8) == 5_000  # never above a million rows each
