@@ -50,8 +50,10 @@ def _rank_along(points: DataFrame, proj: Column, name: str) -> DataFrame:
     if n_buckets > 1:
         bounds = with_p.agg(F.percentile_approx("proj", [i / n_buckets for i in range(1, n_buckets)],
                                                 10_000).alias("b"))
-        with_p = with_p.crossJoin(F.broadcast(bounds)).withColumn(  # one row of bounds
-            "_b", F.size(F.filter(F.col("b"), lambda x: x < F.col("proj")))).drop("b")
+        one = F.lit(0).alias("_one")
+        with_p = (with_p.select("*", one).join(F.broadcast(bounds.select("*", one)), "_one")
+                  .withColumn("_b", F.size(F.filter(F.col("b"), lambda x: x < F.col("proj"))))
+                  .drop("b", "_one"))  # one row of at most 1023 bounds
     else:
         with_p = with_p.withColumn("_b", F.lit(0))
     ranked = exclusive_prefix_sum(with_p.withColumn("_one", F.lit(1)), [], "_b", ["proj", "id"],

@@ -128,7 +128,8 @@ def null_total_job(spark: SparkSession, data_root: str) -> DataFrame:
     after = cleaned.agg(
         sum((F.count_if(F.col(c).isNull()) for c in cleaned.columns), F.lit(0)).alias("nulls_after"),
         F.count(F.lit(1)).alias("rows_after"))
-    return before.crossJoin(after).select(  # one row on each side
+    one = F.lit(0).alias("_one")
+    return before.select("*", one).join(F.broadcast(after.select("*", one)), "_one").select(
         F.col("nulls_before").cast("long"), F.col("nulls_after").cast("long"),
         F.lit(len(model.indicators)).cast("int").alias("indicators"),
         F.col("rows_after").cast("long"))
