@@ -103,6 +103,8 @@ def exact_knn(points: DataFrame, k: int = 5, seed: int = 42, n_directions: int =
                                 F.col("vec").alias("nvec"), F.col("m").alias("nm"),
                                 F.col(f"proj_{li}").alias("nproj"))
                for li in range(n_directions)}
+    neighbours = ranks.select(F.col("id").alias("nid"), F.col("vec").alias("nvec"),
+                              F.col("m").alias("nm"))
     need = F.greatest(F.lit(0), F.lit(k) - (F.col("m") - 1))
     todo = ranks.filter(need > 0).select("id", "vec", "m", *[f"rank_{i}" for i in range(n_directions)],
                                          *[f"proj_{i}" for i in range(n_directions)])
@@ -113,16 +115,19 @@ def exact_knn(points: DataFrame, k: int = 5, seed: int = 42, n_directions: int =
         todo = todo.checkpoint()  # cuts the lineage of the previous round
         if todo.isEmpty():
             break
-        cands = None
+        # candidate pairs are found and deduplicated as two ids; vectors join in once after
+        pairs = None
         for li in range(n_directions):
             offs = F.explode(F.filter(F.sequence(F.lit(-w), F.lit(w)), lambda o: o != 0))
-            side = (todo.select("id", "vec", F.col(f"rank_{li}").alias("ar"), offs.alias("o"))
-                    .withColumn("r", F.col("ar") + F.col("o"))
-                    .join(by_rank[li].select("r", "nid", "nvec", "nm"), "r")
-                    .select("id", "vec", "nid", "nvec", "nm"))
-            cands = side if cands is None else cands.unionByName(side)
-        cands = cands.dropDuplicates(["id", "nid"]).withColumn(
-            "dist", F.sqrt(_dist2(F.col("vec"), F.col("nvec"))))
+            side = (todo.select("id", F.col(f"rank_{li}").alias("ar"), offs.alias("o"))
+                    .select("id", (F.col("ar") + F.col("o")).alias("r"))
+                    .join(by_rank[li].select("r", "nid"), "r")
+                    .select("id", "nid"))
+            pairs = side if pairs is None else pairs.unionByName(side)
+        cands = (pairs.distinct()
+                 .join(todo.select("id", "vec"), "id")
+                 .join(neighbours, "nid")
+                 .withColumn("dist", F.sqrt(_dist2(F.col("vec"), F.col("nvec")))))
         order = Window.partitionBy("id").orderBy("dist", "nid")  # at most 2 w directions rows
         acc = (cands.withColumn("_cum", F.sum("nm").over(
             order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
