@@ -276,6 +276,20 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: Fraction | str =
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0.8") -> DataFrame:
+    """``docs`` with one document of each group of ``similar_classes``: the one with the smallest
+    ``doc_id``.
+
+    All columns stay as they are.  Of repeated rows one stays.  A row without ``doc_id`` stays if its
+    text has no words or no other document has its group.
+    """
+    groups = similar_classes(docs, width, threshold)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    kept = docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    again = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if again else kept.dropDuplicates()
+
+
 def near_duplicate_groups(spark: SparkSession, data_root: str) -> DataFrame:
     """Groups of near copies in ``documents``: three-word shingles, similarity 0.9 or more."""
     return similar_classes(spark.read.parquet(table_path(data_root, "documents")), 3, "0.9")

@@ -21,7 +21,9 @@ from riskframe.session import table_path
 BUCKETS = 1 << 14
 TRUSTED_DOCUMENTS = 20_000
 LEAST_SCORE = -0.1
-SMOOTHING = 1.0
+#: Weight of the corpus shares, in n-grams, that the trusted counts start from; with little trusted text
+#: the ratios stay near 0.
+PRIOR = 4 * BUCKETS
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[^#*$%&|<>]+"
 
@@ -56,9 +58,11 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     corpus, wanted = (sum(c[k] for c in counts.values()) for k in (0, 1))
     if not wanted:
         return [0.0] * BUCKETS
-    prior = SMOOTHING * BUCKETS
-    return [log((counts.get(b, (0, 0))[1] + SMOOTHING) / (wanted + prior))
-            - log((counts.get(b, (0, 0))[0] + SMOOTHING) / (corpus + prior)) for b in range(BUCKETS)]
+    ratios = [0.0] * BUCKETS
+    for bucket, (seen, trusted_seen) in counts.items():
+        share = seen / corpus
+        ratios[bucket] = log((trusted_seen + PRIOR * share) / (wanted + PRIOR) / share)
+    return ratios
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:
