@@ -28,7 +28,7 @@ def test_counts_and_verdicts(spark):
     good, bad = [f"good{i}" for i in range(80)], [f"$bad{i}%" for i in range(80)]
     texts = [None, "", " \n\n ", "a", "a\x0bb\x1cc d", "a b c a b c a b", "x\n\nx\nx \ny#<é>\U0001f600\n"]
     for words in [good] * 30 + [bad] * 5:
-        line = " ".join(rng.choices(words, k=rng.choice([20, 60, 200])))
+        line = " ".join(rng.choices(words, k=rng.choice([20, 60, 2000])))
         texts.append("\n".join([line] * rng.choice([1, 1, 1, 2])))
     rows = [(k, t, 1, "x") for k, t in enumerate(texts)]
     trusted = spark.createDataFrame([(k,) for k in range(7, 30)] + [(None,), (9999,)], "doc_id long")
