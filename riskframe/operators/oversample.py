@@ -72,6 +72,8 @@ def principal_directions(points: DataFrame, n: int, seed: int) -> list[list[floa
 
     dim = len(points.select("vec").first()[0])
     k = min(n, dim)
+    if len(points.head(2)) < 2:  # one distinct point has no spread
+        return np.eye(dim)[:k].tolist()
     pca = PCA(k=k, inputCol="v", outputCol="pc").fit(
         points.select(array_to_vector("vec").alias("v")))
     pcs = np.asarray(pca.pc.toArray().T)

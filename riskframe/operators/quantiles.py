@@ -26,12 +26,13 @@ def median_map(values: DataFrame, group_cols: list[str], value_col: str = "value
 
     ``values`` should be cheap to re-scan (persisted or read from a written table): each
     narrowing round is one aggregate pass over it.  Only groups holding a value appear.
-    Group keys must not be null.
+    Group keys must not be null.  Infinite values, which have no place in a range of buckets, are
+    set aside like missing ones.
     """
     spark: SparkSession = values.sparkSession
     v = F.col(value_col).cast("double")
     data = values.select(*[F.col(c) for c in group_cols], v.alias("_v")).filter(
-        F.col("_v").isNotNull())
+        F.abs("_v") < float("inf"))  # neither null nor infinite; NaN is larger than all
     stats = data.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     ).collect()  # one row per group

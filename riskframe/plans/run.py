@@ -8,7 +8,9 @@ Reading a written table also cuts the lineage between stages.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,9 @@ from riskframe.sources.registry import SOURCES, TABLE_SCHEMAS, SourceSpec
 
 QUARANTINE_SCHEMA = ("table_name string, source_row_id long, reason string, record string, "
                      "source string")
+_ADDRESS = re.compile(r" at 0x[0-9a-f]+")  # of a function in a printed setting; differs by session
+#: Part of every run's key; raise it when a stage gives other results for the same inputs.
+STAGES_VERSION = 2
 SOURCE_TABLES = sorted({s.table for s in SOURCES} | {s.label_table for s in SOURCES if s.label_table})
 
 
@@ -43,7 +48,8 @@ class PreparationRun:
         self.threshold = threshold
         if run_dir is None:
             tables = [table_path(data_root, t) for t in SOURCE_TABLES]
-            run_dir = work_dir(spark, "runs", path_fingerprint(spark, tables))
+            settings = hashlib.sha256(_ADDRESS.sub("", repr((STAGES_VERSION, specs, threshold))).encode()).hexdigest()[:12]
+            run_dir = work_dir(spark, "runs", f"{path_fingerprint(spark, tables)}-{settings}")
         self.run_dir = run_dir.rstrip("/")
         self._ingested: Ingested | None = None
 

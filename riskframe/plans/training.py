@@ -9,7 +9,9 @@ optional scaler, so scoring never depends on the session that trained it.
 
 from __future__ import annotations
 
+import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -182,8 +184,10 @@ class TrainingRun(PreparationRun):
         return self.rebalanced().select(TARGET, array_to_vector("features").alias("features"))
 
     # fitting -------------------------------------------------------------------------
-    def model_path(self, profile: str, suffix: str = "") -> str:
-        return self.path(f"models_{self.tag()}/{profile}{suffix}")
+    def model_path(self, profile: str, suffix: str = "", params: dict | None = None) -> str:
+        own = params or PROFILES[profile]
+        key = hashlib.sha256(json.dumps(own, sort_keys=True).encode()).hexdigest()[:8]
+        return self.path(f"models_{self.tag()}/{profile}{suffix}-{key}")
 
     def metadata(self, extra: dict | None = None) -> dict:
         meta = {"feature_names": self.feature_names(),
@@ -196,7 +200,7 @@ class TrainingRun(PreparationRun):
         return meta
 
     def fitted(self, profile: str, params: dict | None = None, suffix: str = "") -> SavedModel:
-        path = self.model_path(profile, suffix)
+        path = self.model_path(profile, suffix, params)
         if not path_exists(self.spark, f"{path}/metadata/_SUCCESS"):
             vectors = self.training_vectors()
             train = sized_for_training(vectors, vectors.count()).persist()
@@ -206,6 +210,28 @@ class TrainingRun(PreparationRun):
             train.unpersist()
         return SavedModel.load(self.spark, path)
 
+    def fitted_members(self, profiles: tuple[str, ...] = MEMBERS) -> dict[str, SavedModel]:
+        """Fit several profiles at the same time on one persisted training set.
+
+        A boosting round is a few short jobs, so fits side by side fill the cores that one alone
+        leaves idle.
+        """
+        missing = [p for p in profiles if not path_exists(self.spark, f"{self.model_path(p)}/metadata/_SUCCESS")]
+        if missing:
+            vectors = self.training_vectors()
+            train = sized_for_training(vectors, vectors.count()).persist()
+            train.count()
+
+            def fit(profile: str) -> None:
+                model = fit_gbt(train, PROFILES[profile])
+                SavedModel(model, self.metadata({"profile": profile, "params": PROFILES[profile]})
+                           ).save(self.spark, self.model_path(profile))
+
+            with ThreadPoolExecutor(len(missing)) as pool:
+                list(pool.map(fit, missing))
+            train.unpersist()
+        return {p: SavedModel.load(self.spark, self.model_path(p)) for p in profiles}
+
     # evaluation ----------------------------------------------------------------------
     def scored(self, saved: SavedModel, split: str) -> DataFrame:
         rows = self.part(split)

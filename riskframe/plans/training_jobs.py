@@ -6,6 +6,8 @@ by the next (and a rerun after a stop resumes from the last finished stage).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +92,7 @@ def persist_and_reload_model_job(spark: SparkSession, data_root: str) -> DataFra
 def feature_importance_job(spark: SparkSession, data_root: str) -> DataFrame:
     run = _run(spark, data_root)
     rows = []
-    for profile in ("single", *MEMBERS):
-        saved = run.fitted(profile)
+    for profile, saved in run.fitted_members(("single", *MEMBERS)).items():
         imp = saved.model.featureImportances.toArray().tolist()
         rows += [(profile, name, float(v)) for name, v in zip(saved.feature_names, imp)]
     return spark.createDataFrame(rows, "model string, feature string, importance double")
@@ -160,13 +161,20 @@ def cross_validated_tuning_job(spark: SparkSession, data_root: str, folds: int =
 
 # --- ensemble ---------------------------------------------------------------------------
 def _members(run: TrainingRun) -> dict[str, SavedModel]:
-    return {m: run.fitted(m) for m in MEMBERS}
+    return run.fitted_members()
 
 
 def _member_scores(run: TrainingRun, splits: tuple[str, ...]) -> DataFrame:
-    """Rows of the given parts with one probability column per member."""
+    """Rows of the given parts with one probability column per member, scored once and written."""
+    name = f"member_scores_{run.tag()}"
+    if not run.done(name):
+        _score_members(run).write.mode("overwrite").parquet(run.path(name))
+    return run.spark.read.parquet(run.path(name)).filter(F.col("split").isin(*splits))
+
+
+def _score_members(run: TrainingRun) -> DataFrame:
     members = _members(run)
-    rows = run.parts().filter(F.col("split").isin(*splits))
+    rows = run.parts().filter(F.col("split").isin("validation", "test"))
     base = members[MEMBERS[0]].prepare(rows)
     out = base
     for m, saved in members.items():
@@ -176,6 +184,13 @@ def _member_scores(run: TrainingRun, splits: tuple[str, ...]) -> DataFrame:
     return out.select(SOURCE_COL, KEY_COL, TARGET, "split", *[f"p_{m}" for m in MEMBERS])
 
 
+def _loss_histories(run: TrainingRun) -> list[DataFrame]:
+    """The members' loss histories, measured side by side."""
+    members = _members(run)
+    with ThreadPoolExecutor(len(members)) as pool:
+        return list(pool.map(run.loss_history, members, members.values()))
+
+
 def vote_weights_on_validation(run: TrainingRun) -> dict[str, float]:
     scores = _member_scores(run, ("validation",))
     long = ens.members_long(scores, {m: f"p_{m}" for m in MEMBERS}, label=TARGET)
@@ -185,8 +200,7 @@ def vote_weights_on_validation(run: TrainingRun) -> dict[str, float]:
 
 def train_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
     run = _run(spark, data_root)
-    for m, saved in _members(run).items():
-        run.loss_history(m, saved)
+    _loss_histories(run)
     weights = vote_weights_on_validation(run)
     scores = _member_scores(run, ("validation", "test"))
     p_vote, _ = ens.soft_vote([F.col(f"p_{m}") for m in MEMBERS], [weights[m] for m in MEMBERS])
@@ -215,7 +229,7 @@ def predict_each_job(spark: SparkSession, data_root: str) -> DataFrame:
 
 def logloss_history_job(spark: SparkSession, data_root: str) -> DataFrame:
     run = _run(spark, data_root)
-    parts = [run.loss_history(m, saved) for m, saved in _members(run).items()]
+    parts = _loss_histories(run)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -17,12 +17,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a folder of its own.
     """
     jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jsc_dir.isDefined():
-        return jsc_dir.get()
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+        if not jsc_dir.isDefined():
+            spark.sparkContext.setCheckpointDir(conf_dir)
+        # The folder itself, not the random one that each session gets below it: a later session
+        # finds the finished stages of an earlier one.
+        return conf_dir
+    if jsc_dir.isDefined():
+        return jsc_dir.get()
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def read_table(spark: SparkSession, root: str, table: str, source: str | None =
     who = source or table
     try:
         actual = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    except AnalysisException as exc:
+    except (AnalysisException, Py4JJavaError) as exc:  # the latter from an unreadable footer
         raise SourceLoadError(who, table, str(exc).splitlines()[0]) from exc
     for f in declared.fields:
         if f.name not in actual:
