@@ -114,6 +114,15 @@ def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE)
                      (~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= least_score)).alias("kept"))
 
 
+def good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    judged = judge(docs.select("doc_id", "text", F.struct(*docs.columns).alias("document")), trusted)
+    # Without a row number in the condition, the optimizer moves the filter below the counts and repeats
+    # their nested expressions until planning no longer ends.
+    numbered = judged.select("document", "kept", F.monotonically_increasing_id().alias("row"))
+    return numbered.where("kept AND row >= 0").select("document.*")
+
+
 def trusted_labels(labels: DataFrame) -> DataFrame:
     """Ids of the documents labelled as good and not toxic."""
     return labels.where("quality = 1 AND toxic = 0").select("doc_id")
