@@ -17,7 +17,7 @@ from riskframe.session import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     trusted = quality.trusted_labels(spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.judge(docs, trusted).where("kept").select(docs.columns)
+    return quality.good_documents(docs, trusted)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
