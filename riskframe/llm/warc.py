@@ -170,8 +170,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of the listed archives, a task for each few archives."""
-    return archives.select("archive").repartition("archive").mapInPandas(_read_archives, _RECORDS)
+    """The records of the listed archives, read by about as many tasks as there are archives."""
+    # The list is small but the archives are not; a set number keeps Spark from merging the tasks.
+    tasks = max(1, archives.count())
+    return archives.select("archive").repartition(tasks).mapInPandas(_read_archives, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_root: str) -> DataFrame:
