@@ -76,7 +76,7 @@ class ImputationModel:
                 fill = fill.otherwise(F.lit(fallback).cast("double"))
             return F.coalesce(c, fill).cast("double")
         m = self.global_medians.get(feature)
-        if self.null_counts.get(feature, 0) == 0 or m is None:
+        if m is None:
             return c.cast("double")
         return F.coalesce(c, F.lit(m)).cast("double")
 
@@ -164,6 +164,24 @@ def class_median_report(unified: DataFrame, features: tuple[str, ...] = FEATURES
                                        "filled long")
 
 
+def fallback_report(unified: DataFrame, model: ImputationModel) -> DataFrame:
+    """How ``model`` fills each mostly empty feature per target class, and where it falls back.
+
+    ``fallback`` is true where the class has no value of the feature, so that its nulls take the
+    median of the column after the class fills.
+    """
+    counts = unified.filter(F.col(TARGET).isNotNull()).groupBy(TARGET).agg(
+        *[F.count_if(F.col(f).isNull()).alias(f) for f in FEATURES]).collect()  # one row per class
+    rows = []
+    for r in counts:
+        for f in model.indicators:
+            own = model.class_medians[f].get(str(r[TARGET]))
+            fill = model.fallback_medians.get(f) if own is None else own
+            rows.append((f, int(r[TARGET]), int(r[f]), fill, own is None))
+    return unified.sparkSession.createDataFrame(
+        rows, "feature string, burnout_target int, n_filled long, fill double, fallback boolean")
+
+
 def mode_report(df: DataFrame, columns: list[str], unknown: str = "Unknown") -> DataFrame:
     """Most frequent non-null text per column, ties to the smallest by code point order.
 

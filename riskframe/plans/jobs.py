@@ -15,13 +15,18 @@ from riskframe.operators import profile
 from riskframe.operators.features import interaction_columns, one_hot_report
 from riskframe.operators.impute import (
     class_median_report,
+    fallback_report,
     long_values,
     median_report,
     mode_report,
 )
 from riskframe.operators.quantiles import approx_medians
 from riskframe.operators.unify import UNIFIED_COLUMNS, derive_target, recode_report
-from riskframe.plans.run import PreparationRun
+from riskframe.operators.trend import company_burnout_trend
+from riskframe.plans.run import QUARANTINE_SCHEMA, PreparationRun
+from riskframe.session import path_exists, path_fingerprint, table_path, work_dir
+from riskframe.sources.exports import SOURCE as SURVEY_EXPORT
+from riskframe.sources.exports import write_export_outputs
 from riskframe.sources.ingest import read_table
 from riskframe.sources.labels import attach_labels
 from riskframe.sources.registry import FEATURES, KEY_COL, SOURCE_COL, TARGET
@@ -36,6 +41,37 @@ def ingest_sources_job(spark: SparkSession, data_root: str) -> DataFrame:
                                       "rows_loaded")
 
 
+def _export_outputs(spark: SparkSession, data_root: str) -> str:
+    """Folder of the typed rows and quarantined lines of the survey export, written once per input."""
+    out = work_dir(spark, "exports", path_fingerprint(spark, [table_path(data_root, SURVEY_EXPORT)]))
+    if not path_exists(spark, f"{out}/rows/_SUCCESS"):  # written last
+        write_export_outputs(read_table(spark, data_root, SURVEY_EXPORT), out)
+    return out
+
+
+def ingest_survey_export_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Typed rows of the delivered survey lines; lines that do not fit go to a quarantine table."""
+    return spark.read.parquet(f"{_export_outputs(spark, data_root)}/rows")
+
+
+def quarantine_report_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Rows set aside per source and reason, counted in the written quarantine tables."""
+    lines = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{_export_outputs(spark, data_root)}/quarantine")
+    rows = PreparationRun(spark, data_root).quarantine().unionByName(lines)
+    return rows.groupBy("source", "reason").agg(F.count("*").alias("n_rows"))
+
+
+def company_burnout_trend_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Monthly responses and share burned out per employer."""
+    return company_burnout_trend(read_table(spark, data_root, "burnout_survey"))
+
+
+def imputer_fallback_report_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Fills of the mostly empty features per class, and which of them fell back."""
+    run = PreparationRun(spark, data_root)
+    return fallback_report(run.unified(), run.imputer())
+
+
 def attach_labels_job(spark: SparkSession, data_root: str) -> DataFrame:
     """The one-hot feature file with the label file's burn rate, matched by row position."""
     feats = spark.read.schema(_schema("extra_features")).parquet(f"{data_root}/extra_features.parquet")

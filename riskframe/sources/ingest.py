@@ -72,6 +72,7 @@ class Ingested:
     rejects: DataFrame
 
 
+NO_TARGET = "no target"  # reason of rows without a label row or with a null label
 REPORT_COLUMNS = ["source", "table_name", "rows_read", "rows_rejected", "rows_loaded"]
 
 
@@ -99,15 +100,13 @@ def _split_source(spark: SparkSession, root: str, s: SourceSpec,
         paired = attach_labels(raw, labels, key=s.label_key, keep_unmatched=True,
                                matched_col="_has_label")
         ok = F.col("_has_label")
-        reason = f"no {s.label_table} row"
         loaded = paired.filter(ok).drop("_has_label")
         rejected = _reject_rows(paired.filter(~ok).drop("_has_label"), s.name, s.table, s.key,
-                                reason)
+                                NO_TARGET)
     elif s.target_column is not None and s.reject_null_target:
         ok = F.col(s.target_column).isNotNull()
         loaded = raw.filter(ok)
-        rejected = _reject_rows(raw.filter(~ok), s.name, s.table, s.key,
-                                f"null {s.target_column}")
+        rejected = _reject_rows(raw.filter(~ok), s.name, s.table, s.key, NO_TARGET)
         paired = raw.withColumn("_has_label", ok)
     else:
         loaded, rejected = raw, None

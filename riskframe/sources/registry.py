@@ -85,6 +85,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
         ("sleep_quality", S), ("support", S), ("screen_time", S), ("social_media", S),
         ("work_setup", S),
     ),
+    "survey_export": _schema(("line_id", L), ("file_name", S), ("line", S)),
     "fit_log": _schema(
         ("run_id", L), ("model", S), ("iter", I), ("split", S), ("logloss", D),
         ("passed_ms", L), ("remaining_ms", L), ("logged_at", TS),
