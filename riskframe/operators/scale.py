@@ -17,12 +17,13 @@ class StandardScaler:
     means: dict[str, float | None]
     stds: dict[str, float | None]
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def transform(self, df: DataFrame, constant: float | None = None) -> DataFrame:
+        """Scale the columns; those without deviation become ``constant``."""
         out = []
         for c in df.columns:
             if c in self.columns:
                 m, s = self.means[c], self.stds[c]
-                expr = F.try_divide(F.col(c).cast("double") - F.lit(m), F.lit(s)) if s else F.lit(None)
+                expr = F.try_divide(F.col(c).cast("double") - F.lit(m), F.lit(s)) if s else F.lit(constant)
                 out.append(expr.cast("double").alias(c))
             else:
                 out.append(F.col(c))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riskframe.functions.columns import flag_to_int, recode
+from riskframe.session import path_exists
 from riskframe.sources.registry import (
     FEATURES,
     KEY_COL,
@@ -124,6 +125,16 @@ def write_unified(unified: DataFrame, path: str) -> None:
     unified.write.mode("overwrite").partitionBy(SOURCE_COL).parquet(path)
 
 
+def arrivals_path(path: str) -> str:
+    """Folder of the rows that streams append to the unified table at ``path``."""
+    return f"{path.rstrip('/')}_arrivals"
+
+
 def read_unified(spark, path: str) -> DataFrame:
-    """Read a written unified table back in its column order."""
-    return spark.read.parquet(path).select(*UNIFIED_COLUMNS)
+    """Read a written unified table back in its column order, with the rows appended since."""
+    schema = ", ".join([f"{KEY_COL} long", *[f"{f} double" for f in FEATURES], f"{TARGET} int", f"{SOURCE_COL} string"])
+    parts = [spark.read.schema(schema).parquet(p).select(*UNIFIED_COLUMNS)
+             for p in (path, arrivals_path(path)) if path_exists(spark, p)]
+    if not parts:
+        raise FileNotFoundError(f"no unified table at {path}")
+    return reduce(DataFrame.unionByName, parts)

@@ -18,9 +18,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.ensemble import soft_vote
 from riskframe.operators.metrics import evaluation_row
+from riskframe.operators.impute import ImputationModel, fit_imputer
 from riskframe.operators.oversample import smote
 from riskframe.operators.scale import StandardScaler, fit_standard_scaler
+from riskframe.operators.split import stratified_split
 from riskframe.plans.run import PreparationRun, read_text, write_text
 from riskframe.session import path_exists
 from riskframe.sources.registry import KEY_COL, SOURCE_COL, TARGET
@@ -58,20 +61,21 @@ def class_weight_col(label: str = TARGET, positive: float = POSITIVE_WEIGHT):
 # enough rows that a task outweighs its scheduling cost (boosting runs several jobs per round).
 ROWS_PER_PARTITION = 1_000_000
 MIN_ROWS_PER_PARTITION = 50_000
+SPREAD = 64
 
 
-def training_partitions(n_rows: int, parallelism: int) -> int:
-    """Partitions for ``n_rows`` training rows: spread over the cores while each task keeps
-    at least ``MIN_ROWS_PER_PARTITION`` rows, and never above ``ROWS_PER_PARTITION`` rows."""
-    spread = min(max(1, parallelism), max(1, n_rows // MIN_ROWS_PER_PARTITION))
-    return max(spread, -(-n_rows // ROWS_PER_PARTITION))
+def training_partitions(n_rows: int) -> int:
+    """Partitions for ``n_rows`` training rows: up to ``SPREAD`` of at least
+    ``MIN_ROWS_PER_PARTITION`` rows, and more once they would exceed ``ROWS_PER_PARTITION`` rows.
+
+    Row sampling is seeded per partition, so the number depends on the rows and not on the cores.
+    """
+    return max(1, min(SPREAD, n_rows // MIN_ROWS_PER_PARTITION), -(-n_rows // ROWS_PER_PARTITION))
 
 
 def sized_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
     """``rows`` in as many partitions as ``training_partitions`` asks for."""
-    want = training_partitions(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
-    have = rows.rdd.getNumPartitions()
-    return rows.coalesce(want) if want <= have else rows.repartition(want)
+    return rows.repartition(training_partitions(n_rows))
 
 
 def fit_gbt(train: DataFrame, params: dict, label: str = TARGET,
@@ -118,13 +122,13 @@ class SavedModel:
         if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
             raise ModelMissingError(f"no fitted model at {path}")
         meta = json.loads(read_text(spark, f"{path}/metadata"))
-        return cls(GBTClassificationModel.load(f"{path}/model"), meta)
+        return cls(GBTClassificationModel.read().session(spark).load(f"{path}/model"), meta)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Apply the frozen scaler (if any) and build the input vector."""
         scaler = self.metadata.get("scaler")
         if scaler:
-            rows = StandardScaler.from_json(scaler).transform(rows)
+            rows = StandardScaler.from_json(scaler).transform(rows, constant=0.0)
         return vectorized(rows, self.feature_names)
 
     def score(self, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -135,6 +139,43 @@ class SavedModel:
                           (F.col("probability") > F.lit(threshold)).cast("int").alias("prediction"))
 
 
+class SavedEnsemble:
+    """Member models with their vote weights.
+
+    A saved ensemble is a text of weights and member folders, which lie beside it.
+    """
+
+    def __init__(self, members: dict[str, SavedModel], weights: dict[str, float]):
+        self.members, self.weights = members, weights
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SavedEnsemble":
+        """Load all members and weights; ``ModelMissingError`` if any is missing."""
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            raise ModelMissingError(f"no saved ensemble at {path}")
+        saved = json.loads(read_text(spark, path))
+        if set(saved["weights"]) != set(saved["members"]):
+            raise ModelMissingError(f"members and vote weights differ at {path}")
+        beside = path.rsplit("/", 1)[0]
+        return cls({m: SavedModel.load(spark, f"{beside}/{folder}") for m, folder in saved["members"].items()},
+                   saved["weights"])
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add each member's class-1 probability, their weighted mean and the prediction."""
+        out = member_probabilities(self.members, rows)
+        vote, prediction = soft_vote([F.col(m) for m in self.members], [self.weights[m] for m in self.members])
+        return out.select("*", vote.alias("probability"), prediction.alias("prediction"))
+
+
+def member_probabilities(members: dict[str, SavedModel], rows: DataFrame) -> DataFrame:
+    """``rows`` with one class-1 probability column per member, all scored in one pass."""
+    out = next(iter(members.values())).prepare(rows)
+    for m, saved in members.items():
+        model = saved.model.copy().setProbabilityCol(f"_prob_{m}").setRawPredictionCol(f"_raw_{m}").setPredictionCol(f"_pred_{m}")
+        out = model.transform(out).withColumn(m, vector_to_array(F.col(f"_prob_{m}"))[1])
+    return out.select(*rows.columns, *members)
+
+
 class TrainingRun(PreparationRun):
     """Preparation stages plus rebalancing, fitting, evaluation and loss histories."""
 
@@ -169,11 +210,11 @@ class TrainingRun(PreparationRun):
 
     def scaled(self, rows: DataFrame) -> DataFrame:
         sc = self.scaler()
-        return sc.transform(rows) if sc else rows
+        return sc.transform(rows, constant=0.0) if sc else rows
 
     # rebalanced training rows ----------------------------------------------------------
     def rebalanced(self, k: int = 5) -> DataFrame:
-        name = f"rebalanced_{self.tag()}"
+        name = f"rebalanced_{self.tag()}_k{k}"
         if not self.done(name):
             train = self.scaled(self.part("train"))
             smote(train, self.feature_names(), TARGET, k=k, seed=self.seed).write.mode(
@@ -204,10 +245,11 @@ class TrainingRun(PreparationRun):
         if not path_exists(self.spark, f"{path}/metadata/_SUCCESS"):
             vectors = self.training_vectors()
             train = sized_for_training(vectors, vectors.count()).persist()
-            model = fit_gbt(train, params or PROFILES[profile])
-            SavedModel(model, self.metadata({"profile": profile, "params": params or PROFILES[profile]})
-                       ).save(self.spark, path)
+            saved = SavedModel(fit_gbt(train, params or PROFILES[profile]),
+                               self.metadata({"profile": profile, "params": params or PROFILES[profile]}))
+            saved.save(self.spark, path)
             train.unpersist()
+            return saved
         return SavedModel.load(self.spark, path)
 
     def fitted_members(self, profiles: tuple[str, ...] = MEMBERS) -> dict[str, SavedModel]:
@@ -232,6 +274,15 @@ class TrainingRun(PreparationRun):
             train.unpersist()
         return {p: SavedModel.load(self.spark, self.model_path(p)) for p in profiles}
 
+    def ensemble_path(self) -> str:
+        """Where the vote over the current member profiles is saved, beside its members."""
+        folders = [self.model_path(m).rsplit("/", 1)[1] for m in MEMBERS]
+        return self.path(f"models_{self.tag()}/ensemble-{hashlib.sha256(repr(folders).encode()).hexdigest()[:8]}")
+
+    def save_vote(self, weights: dict[str, float]) -> None:
+        folders = {m: self.model_path(m).rsplit("/", 1)[1] for m in weights}
+        write_text(self.spark, self.ensemble_path(), json.dumps({"members": folders, "weights": weights}))
+
     # evaluation ----------------------------------------------------------------------
     def scored(self, saved: SavedModel, split: str) -> DataFrame:
         rows = self.part(split)
@@ -244,7 +295,7 @@ class TrainingRun(PreparationRun):
             "split", "n_rows", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auc")
 
     def loss_history(self, profile: str, saved: SavedModel) -> DataFrame:
-        name = f"loss_history_{self.tag()}/{profile}"
+        name = f"loss_history_{self.tag()}/{self.model_path(profile).rsplit('/', 1)[1]}"
         if not self.done(name):
             learn = self.training_vectors()
             val = saved.prepare(self.part("validation")).select(TARGET, "features")
@@ -256,5 +307,30 @@ class TrainingRun(PreparationRun):
         return self.spark.read.parquet(self.path(name))
 
 
+class LeakFreeRun(TrainingRun):
+    """A training run whose indicators and fills are learned from the training rows alone.
+
+    The parts are those of a plain run, as they depend on row keys and targets only.
+    """
+
+    def __init__(self, spark: SparkSession, data_root: str, **kw):
+        super().__init__(spark, data_root, **kw)
+        self.plain = TrainingRun(spark, data_root, **kw)
+        self.run_dir = f"{self.run_dir}/leak_free_{self.tag()}"
+
+    def unified(self) -> DataFrame:
+        return self.plain.unified()
+
+    def imputer(self) -> ImputationModel:
+        if not self.done("clean_model"):
+            rows = self.unified().filter(F.col(TARGET).isNotNull())
+            stratified_split(rows, self.test_share, self.validation_share, self.seed).filter(
+                "split = 'train'").drop("split").write.mode("overwrite").parquet(self.path("train_rows"))
+            train = self.spark.read.parquet(self.path("train_rows"))
+            write_text(self.spark, self.path("clean_model"),
+                       fit_imputer(train, self.threshold, strategy="median").to_json())
+        return ImputationModel.from_json(read_text(self.spark, self.path("clean_model")))
+
+
 def scored_ids(scored: DataFrame) -> DataFrame:
     return scored.select(SOURCE_COL, KEY_COL, TARGET, "probability", "prediction")

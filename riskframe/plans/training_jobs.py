@@ -14,19 +14,24 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scoring import advice_codes, factor_flags, label_text, risk_tier
 from riskframe.operators import ensemble as ens
-from riskframe.operators.metrics import evaluation_row
+from riskframe.operators.metrics import evaluation_row, roc_auc
+from riskframe.operators.oversample import smote
 from riskframe.operators.requests import aligned_vector, domain_check, rejected_requests
 from riskframe.plans.training import (
     MEMBERS,
     PROFILES,
+    LeakFreeRun,
+    SavedEnsemble,
     SavedModel,
     TrainingRun,
-    class_weight_col,
     fit_gbt,
+    member_probabilities,
+    probability_col,
     round_losses,
     sized_for_training,
+    vectorized,
 )
-from riskframe.session import fresh_dir
+from riskframe.session import fresh_dir, path_exists
 from riskframe.sources.ingest import read_table
 from riskframe.sources.registry import FEATURES, KEY_COL, SOURCE_COL, TARGET
 
@@ -62,11 +67,16 @@ def evaluate_model_job(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def score_batch_job(spark: SparkSession, data_root: str) -> DataFrame:
-    """Score every feature row with the saved single model (refuses without one)."""
+    """Fit and save the single model if needed, then score every feature row with the saved one."""
     run = _run(spark, data_root)
     run.fitted("single")
-    saved = SavedModel.load(spark, run.model_path("single"))
-    return saved.score(run.features()).select(SOURCE_COL, KEY_COL, "probability", "prediction")
+    return score_with_saved_model(spark, run.model_path("single"), run.features())
+
+
+def score_with_saved_model(spark: SparkSession, model_dir: str, features: DataFrame) -> DataFrame:
+    """Score feature rows with a saved model; never fits one (``ModelMissingError`` without it)."""
+    return SavedModel.load(spark, model_dir).score(features).select(
+        SOURCE_COL, KEY_COL, "probability", "prediction")
 
 
 def persist_and_reload_model_job(spark: SparkSession, data_root: str) -> DataFrame:
@@ -76,7 +86,7 @@ def persist_and_reload_model_job(spark: SparkSession, data_root: str) -> DataFra
     path = fresh_dir(spark, "saved_models")
     saved.save(spark, path)
     saved.save(spark, path)  # saving over an existing folder replaces it
-    loaded = SavedModel.load(spark, path)
+    loaded = SavedModel.load(spark.newSession(), path)
     if loaded.feature_names != saved.feature_names:
         raise AssertionError("reloaded model lost the trained feature order")
     # both models score the same rows in one pass, so rows pair up without a join
@@ -126,37 +136,41 @@ def train_scaled_monolith_job(spark: SparkSession, data_root: str) -> DataFrame:
     return run.evaluation(saved, ("test",))
 
 
-def cross_validated_tuning_job(spark: SparkSession, data_root: str, folds: int = 3) -> DataFrame:
+def cross_validated_tuning_job(spark: SparkSession, data_root: str, folds: int = 3,
+                               rounds: int = 20) -> DataFrame:
     """Grid search with k-fold cross-validation over depth and learning rate.
 
-    Folds are assigned by a seeded hash of the row key on the rebalanced training rows;
-    the score is the mean validation AUC (exact, ties half).
+    Training rows are dealt to folds by a seeded hash of their key, so copies stay together.  Each
+    fold's training rows are rebalanced on their own: no synthetic row has a parent in the fold that
+    it is measured on.  The score is the mean exact AUC.  ``rounds`` is the length of every fit.
     """
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.classification import GBTClassifier
-
     run = _run(spark, data_root)
-    vectors = run.training_vectors()
-    train = (sized_for_training(vectors, vectors.count())
-             .withColumn("weight", class_weight_col())
-             .withColumn(TARGET, F.col(TARGET).cast("double"))).persist()
-    gbt = GBTClassifier(labelCol=TARGET, featuresCol="features", weightCol="weight", maxIter=20,
-                        subsamplingRate=0.8, seed=42)
-    grid = (ParamGridBuilder().addGrid(gbt.maxDepth, [4, 6]).addGrid(gbt.stepSize, [0.05, 0.1])
-            .build())
-    evaluator = BinaryClassificationEvaluator(labelCol=TARGET, metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=42, parallelism=2)
-    model = cv.fit(train)
-    train.unpersist()
-    rows = []
-    for params, score in zip(grid, model.avgMetrics):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["maxDepth"]), float(named["stepSize"]), 20, float(score)))
-    out = spark.createDataFrame(rows, "max_depth int, step_size double, rounds int, mean_auc double")
-    best = max(rows, key=lambda r: r[3])
-    return out.withColumn("best", (F.col("max_depth") == best[0]) & (F.col("step_size") == best[1]))
+    names = run.feature_names()
+    grid = [dict(maxDepth=d, stepSize=s) for d in (4, 6) for s in (0.05, 0.1)]
+    rows = run.part("train").withColumn("fold", F.pmod(F.xxhash64(F.lit(run.seed), KEY_COL), F.lit(folds)))
+    scores: list[list[float]] = [[] for _ in grid]
+    for fold in range(folds):
+        balanced = smote(rows.filter(F.col("fold") != fold), names, TARGET, seed=run.seed).select(
+            TARGET, array_to_vector("features").alias("features")).persist()
+        train = sized_for_training(balanced, balanced.count()).persist()
+        held_out = vectorized(rows.filter(F.col("fold") == fold), names).select(TARGET, "features").persist()
+
+        def measure(params: dict) -> float:
+            model = fit_gbt(train, dict(params, maxIter=rounds, subsamplingRate=0.8, seed=run.seed))
+            scored = probability_col(model.transform(held_out))
+            return roc_auc(scored, TARGET, "probability").first()["auc"]
+
+        with ThreadPoolExecutor(len(grid)) as pool:
+            for k, auc in enumerate(pool.map(measure, grid)):
+                if auc is not None:  # a fold without one of the classes says nothing
+                    scores[k].append(auc)
+        for df in (balanced, train, held_out):
+            df.unpersist()
+    means = [sum(x) / len(x) if x else None for x in scores]
+    best = max(range(len(grid)), key=lambda k: (means[k] is not None, means[k] or 0.0))
+    return spark.createDataFrame(
+        [(g["maxDepth"], g["stepSize"], rounds, m, k == best) for k, (g, m) in enumerate(zip(grid, means))],
+        "max_depth int, step_size double, rounds int, mean_auc double, best boolean")
 
 
 # --- ensemble ---------------------------------------------------------------------------
@@ -166,24 +180,15 @@ def _members(run: TrainingRun) -> dict[str, SavedModel]:
 
 def _member_scores(run: TrainingRun, splits: tuple[str, ...]) -> DataFrame:
     """Rows of the given parts with one probability column per member, scored once and written."""
-    name = f"member_scores_{run.tag()}"
+    name = f"member_scores_{run.tag()}/{run.ensemble_path().rsplit('/', 1)[1]}"
     if not run.done(name):
-        _score_members(run).write.mode("overwrite").parquet(run.path(name))
+        rows = run.parts().filter(F.col("split").isin("validation", "test"))
+        scored = member_probabilities(_members(run), rows)
+        scored.select(SOURCE_COL, KEY_COL, TARGET, "split", *[F.col(m).alias(f"p_{m}") for m in MEMBERS]).write.mode(
+            "overwrite").parquet(run.path(name))
     return run.spark.read.parquet(run.path(name)).filter(F.col("split").isin(*splits))
 
 
-def _score_members(run: TrainingRun) -> DataFrame:
-    members = _members(run)
-    rows = run.parts().filter(F.col("split").isin("validation", "test"))
-    base = members[MEMBERS[0]].prepare(rows)
-    out = base
-    for m, saved in members.items():
-        out = saved.model.setProbabilityCol(f"_prob_{m}").setRawPredictionCol(f"_raw_{m}") \
-            .setPredictionCol(f"_pred_{m}").transform(out)
-        out = out.withColumn(f"p_{m}", vector_to_array(F.col(f"_prob_{m}"))[1])
-    return out.select(SOURCE_COL, KEY_COL, TARGET, "split", *[f"p_{m}" for m in MEMBERS])
-
-
 def _loss_histories(run: TrainingRun) -> list[DataFrame]:
     """The members' loss histories, measured side by side."""
     members = _members(run)
@@ -198,10 +203,18 @@ def vote_weights_on_validation(run: TrainingRun) -> dict[str, float]:
     return {r["member"]: float(r["weight"]) for r in weights}
 
 
+def saved_ensemble(run: TrainingRun) -> SavedEnsemble:
+    """The run's ensemble, fitted, weighted on the validation rows and saved if it is not yet."""
+    if not path_exists(run.spark, f"{run.ensemble_path()}/_SUCCESS"):
+        run.save_vote(vote_weights_on_validation(run))
+    return SavedEnsemble.load(run.spark, run.ensemble_path())
+
+
 def train_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Metrics of the three members and their soft vote; members, weights and loss histories are saved."""
     run = _run(spark, data_root)
     _loss_histories(run)
-    weights = vote_weights_on_validation(run)
+    weights = saved_ensemble(run).weights
     scores = _member_scores(run, ("validation", "test"))
     p_vote, _ = ens.soft_vote([F.col(f"p_{m}") for m in MEMBERS], [weights[m] for m in MEMBERS])
     items = [F.struct(F.lit(m).alias("model"), F.col(f"p_{m}").alias("probability")) for m in MEMBERS]
@@ -221,6 +234,59 @@ def train_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
                         F.lit(best).alias("best"))
 
 
+def compare_single_and_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """The single model against the ensemble on validation and test rows, with the winner.
+
+    The ensemble wins only with a strictly higher test accuracy.  The comparison is also written.
+    """
+    run = _run(spark, data_root)
+    single = run.evaluation(run.fitted("single"), ("validation", "test")).withColumn("model", F.lit("single"))
+    ensemble = train_ensemble_job(spark, data_root).filter("model = 'ensemble'")
+    columns = ["model", "split", *METRIC_COLUMNS]
+    both = single.select(*columns).unionByName(ensemble.select(*columns)).collect()  # four rows
+    base = {r["split"]: r for r in both if r["model"] == "single"}
+    test = {r["model"]: r["accuracy"] for r in both if r["split"] == "test"}
+    best = "ensemble" if test["ensemble"] > test["single"] else "single"
+    rows = [(*r, r["accuracy"] - base[r["split"]]["accuracy"], r["f1"] - base[r["split"]]["f1"], best) for r in both]
+    table = spark.createDataFrame(rows, (
+        "model string, split string, n_rows long, tn long, fp long, fn long, tp long, accuracy double, precision double, "
+        "recall double, f1 double, auc double, accuracy_gain double, f1_gain double, best string"))
+    table.coalesce(1).write.mode("overwrite").parquet(run.path("reports/single_and_ensemble"))
+    return table
+
+
+def score_with_saved_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every feature row scored with the saved ensemble, which is fitted first if there is none."""
+    run = _run(spark, data_root)
+    saved_ensemble(run)
+    loaded = SavedEnsemble.load(spark, run.ensemble_path())
+    return loaded.score(run.features()).select(SOURCE_COL, KEY_COL, *MEMBERS, "probability", "prediction")
+
+
+def evaluate_seen_records_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Test metrics apart for records that training rows hold too and for new ones.
+
+    A record is a row id of a table; two sources can read the same table.
+    """
+    run = _run(spark, data_root)
+    tables = F.create_map(*[F.lit(x) for s in run.specs for x in (s.name, s.table)])
+    record = [tables[F.col(SOURCE_COL)].alias("table_name"), F.col(KEY_COL)]
+    trained = run.part("train").select(*record).distinct().withColumn("trained", F.lit(True))
+    scored = run.fitted("single").score(run.part("test")).select(*record, TARGET, "probability", "prediction")
+    marked = scored.join(trained, ["table_name", KEY_COL], "left").withColumn(
+        "seen", F.coalesce("trained", F.lit(False)))
+    return evaluation_row(marked, TARGET, "probability", "prediction", ["seen"]).select("seen", *METRIC_COLUMNS)
+
+
+def train_leak_free_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Test metrics with fills by class median over all rows and with medians of training rows only."""
+    found = None
+    for strategy, run in (("class_median", _run(spark, data_root)), ("median", LeakFreeRun(spark, data_root))):
+        row = run.evaluation(run.fitted("single"), ("test",)).select(F.lit(strategy).alias("strategy"), *METRIC_COLUMNS)
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
 def predict_each_job(spark: SparkSession, data_root: str) -> DataFrame:
     scores = _member_scores(_run(spark, data_root), ("test",))
     return scores.select(SOURCE_COL, KEY_COL,
@@ -239,10 +305,10 @@ def logloss_history_job(spark: SparkSession, data_root: str) -> DataFrame:
 # --- scoring typed-in requests ----------------------------------------------------------
 def score_request_rows(valid: DataFrame, saved: SavedModel, key: str = "request_id") -> DataFrame:
     """Aligned features, model probability, class, label, tier, factors and advice."""
-    names = saved.feature_names
-    features = F.array(*[F.col(f).cast("double") if f in FEATURES else F.lit(0.0) for f in names])
-    vec = valid.withColumn("features", array_to_vector(features))
-    out = saved.model.transform(vec).withColumn("probability", vector_to_array("probability")[1])
+    absent = {f: F.lit(0.0) for f in saved.feature_names if f not in FEATURES}
+    # The model may scale the answers, and the rules below need them as typed.
+    rows = valid.withColumn("typed", F.struct(*FEATURES)).withColumns(absent)
+    out = probability_col(saved.model.transform(saved.prepare(rows))).select(key, "probability", "typed.*")
     pred = (F.col("probability") > 0.5).cast("int")
     return out.select(
         key, "probability", pred.alias("prediction"), label_text(pred).alias("label"),

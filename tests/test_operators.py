@@ -303,6 +303,6 @@ def test_corr_matrix_matches_numpy(spark, with_null):
 def test_training_partitions_bounds():
     from riskframe.plans.training import training_partitions
 
-    assert training_partitions(10_000, 8) == 1  # small inputs stay in one task
-    assert training_partitions(560_000, 8) == 8  # spread over the cores
-    assert training_partitions(5_000_000_000, 8) == 5_000  # never above a million rows each
+    assert training_partitions(10_000) == 1  # small inputs stay in one task
+    assert training_partitions(560_000) == 11  # at least 50,000 rows each
+    assert training_partitions(5_000_000_000) == 5_000  # never above a million rows each
