@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.spool import Spool
-from riskframe.llm.tokens import TokenEncoder
+from riskframe.llm.tokens import process_encoder
 from riskframe.session import table_path
 
 ROW_GROUP_BYTES = 16 << 20
@@ -30,11 +31,12 @@ BATCH_DOCS = 200
 
 def _encoded(tokenizer_path: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_path)
+        encoder = process_encoder(tokenizer_path)
         for batch in batches:
+            documents = encoder.documents(batch.column(1))
             for start in range(0, batch.num_rows, BATCH_DOCS):
                 part = batch.slice(start, BATCH_DOCS)
-                ids = [encoder.document(text.as_py()) for text in part.column(1)]
+                ids = list(islice(documents, part.num_rows))
                 ends = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.RecordBatch.from_arrays(

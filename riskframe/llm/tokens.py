@@ -1,22 +1,28 @@
 """Token ids of whole texts, from a tokenizer file and a cache of recurring pieces.
 
 A byte-level BPE tokenizer splits before every single space between two visible characters,
-so the ids of a text are those of its pieces in order.  Most pieces recur, and looking them up
-is several times as fast as encoding whole texts.
+so the ids of a text are those of its pieces in order.  Most pieces recur: a batch of texts is
+split and dictionary-encoded, each distinct piece is looked up once, and numpy joins the ids.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHE_PIECES = 400_000
 CACHED_LENGTH = 40
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 0
-_DOUBLE_BLANK = re.compile(r"\s | \s")
+CHUNK_BYTES = 8 << 20
+_BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+_DOUBLE_BLANK = f"{_BLANK} | {_BLANK}"
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SINGLE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -71,13 +77,46 @@ class TokenEncoder:
             return (self._spaced if lead else self._bare)[word] + self._bare[piece[len(word):]]
         return self.whole(lead + piece)
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of one text without an end id; none for null."""
-        if not text:
-            return b""
-        pieces = _SINGLE_SPACE.split(text) if _DOUBLE_BLANK.search(text) else text.split(" ")
-        return self._bare[pieces[0]] + b"".join(map(self._spaced.__getitem__, pieces[1:]))
-
-    def document(self, text: str | None) -> bytes:
-        """The ids of one document: its text and the end id."""
-        return self.encode(text) + END_ID.to_bytes(4, "little")
+    def documents(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of every document, in order: its text (none for null) and the end id."""
+        texts = pc.fill_null(texts, "")
+        chunk = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            yield from self._chunk(texts.slice(start, end - start))
+
+    def _chunk(self, texts: pa.Array) -> list[bytes]:
+        out = [b""] * len(texts)
+        spread = pc.match_substring_regex(texts, _DOUBLE_BLANK).to_numpy(zero_copy_only=False)
+        for has_double, at in ((False, np.flatnonzero(~spread)), (True, np.flatnonzero(spread))):
+            if len(at):
+                part = texts.take(pa.array(at))
+                pieces = (pa.array([_SINGLE_SPACE.split(t) for t in part.to_pylist()], pa.list_(pa.string()))
+                          if has_double else pc.split_pattern(part, " "))
+                for k, ids in zip(at.tolist(), self._joined(pieces), strict=True):
+                    out[k] = ids
+        return out
+
+    def _joined(self, texts: pa.ListArray) -> Iterator[bytes]:
+        """Ids of texts given as lists of pieces; only a text's first piece has no space before it."""
+        coded = texts.flatten().dictionary_encode()
+        pieces, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        counts = pc.list_value_length(texts).to_numpy().astype(np.int64)
+        ends = np.cumsum(counts)
+        firsts = [self._bare[pieces[c]] for c in codes[ends - counts].tolist()]
+        codes[ends - counts] = len(pieces) + np.arange(len(firsts))
+        table = [*map(self._spaced.__getitem__, pieces), *firsts, END_ID.to_bytes(4, "little")]
+        codes = np.insert(codes, ends, len(table) - 1)
+        sizes = np.array([len(ids) // 4 for ids in table])
+        length = sizes[codes]
+        after = np.cumsum(length)
+        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - (after - length), length) + np.arange(after[-1])
+        ids = np.frombuffer(b"".join(table), "<u4")[at]
+        stops = after[ends + np.arange(len(ends))].tolist()
+        return (ids[a:b].tobytes() for a, b in zip([0, *stops], stops, strict=False))
+
+
+@lru_cache(maxsize=1)
+def process_encoder(path: str | None = None) -> TokenEncoder:
+    """One encoder per Python process, so that later tasks find the pieces of earlier ones."""
+    return TokenEncoder(path)

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,9 +28,15 @@ def whole():
 
 
 def test_pieces_give_the_ids_of_the_whole_text(whole):
-    encoder = TokenEncoder()
-    for text in TEXTS * 2:
-        assert encoder.document(text) == whole(text)
+    texts = [*TEXTS, "a\u2003 b", "x \x85y", "p \x1cq", " ", "\n \n"] * 2
+    assert list(TokenEncoder().documents(pa.array(texts))) == [whole(t) for t in texts]
+    assert list(TokenEncoder().documents(pa.array([], pa.string()))) == []
+
+
+def test_texts_beyond_one_chunk_keep_their_order(whole, monkeypatch):
+    monkeypatch.setattr("riskframe.llm.tokens.CHUNK_BYTES", 50)
+    texts = [f"word {k} of  {k % 7}" if k % 3 else "long " * k for k in range(60)]
+    assert list(TokenEncoder().documents(pa.array(texts))) == [whole(t) for t in texts]
 
 
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
