@@ -2,7 +2,7 @@
 
 A byte-level BPE tokenizer splits before every single space between two visible characters,
 so the ids of a text are those of its pieces in order.  Most pieces recur: a batch of texts is
-split and dictionary-encoded, each distinct piece is looked up once, and numpy joins the ids.
+split and dictionary-encoded, and each distinct piece is looked up once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_PIECES = 400_000
+CACHE_PIECES = 700_000
 CACHED_LENGTH = 40
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -100,20 +100,12 @@ class TokenEncoder:
     def _joined(self, texts: pa.ListArray) -> Iterator[bytes]:
         """Ids of texts given as lists of pieces; only a text's first piece has no space before it."""
         coded = texts.flatten().dictionary_encode()
-        pieces, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
-        counts = pc.list_value_length(texts).to_numpy().astype(np.int64)
-        ends = np.cumsum(counts)
-        firsts = [self._bare[pieces[c]] for c in codes[ends - counts].tolist()]
-        codes[ends - counts] = len(pieces) + np.arange(len(firsts))
-        table = [*map(self._spaced.__getitem__, pieces), *firsts, END_ID.to_bytes(4, "little")]
-        codes = np.insert(codes, ends, len(table) - 1)
-        sizes = np.array([len(ids) // 4 for ids in table])
-        length = sizes[codes]
-        after = np.cumsum(length)
-        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - (after - length), length) + np.arange(after[-1])
-        ids = np.frombuffer(b"".join(table), "<u4")[at]
-        stops = after[ends + np.arange(len(ends))].tolist()
-        return (ids[a:b].tobytes() for a, b in zip([0, *stops], stops, strict=False))
+        pieces, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().tolist()
+        ids = list(map(self._spaced.__getitem__, pieces))
+        stops = np.cumsum(pc.list_value_length(texts).to_numpy(), dtype=np.int64).tolist()
+        for a, b in zip([0, *stops], stops, strict=False):
+            yield (self._bare[pieces[codes[a]]] + b"".join([ids[c] for c in codes[a + 1:b]])
+                   + END_ID.to_bytes(4, "little"))
 
 
 @lru_cache(maxsize=1)
