@@ -85,7 +85,9 @@ def token_starts(spark: SparkSession, path: str) -> DataFrame:
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums = [zlib.crc32(ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()) for ids in batch.column(2)]
+        ids = batch.column(2).values.to_numpy(zero_copy_only=False).astype("<u4")
+        ends = batch.column(2).offsets.to_pylist()
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sums, pa.int64())],
                                          ["file", "row", "ids_crc32"])
 
