@@ -137,13 +137,15 @@ def train_scaled_monolith_job(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def cross_validated_tuning_job(spark: SparkSession, data_root: str, folds: int = 3,
-                               rounds: int = 20) -> DataFrame:
+                               rounds: int | None = None) -> DataFrame:
     """Grid search with k-fold cross-validation over depth and learning rate.
 
     Training rows are dealt to folds by a seeded hash of their key, so copies stay together.  Each
     fold's training rows are rebalanced on their own: no synthetic row has a parent in the fold that
-    it is measured on.  The score is the mean exact AUC.  ``rounds`` is the length of every fit.
+    it is measured on.  The score is the mean exact AUC.  Every fit has ``rounds`` rounds, by default as
+    many as the single model, since few rounds favour large learning rates.
     """
+    rounds = PROFILES["single"]["maxIter"] if rounds is None else rounds
     run = _run(spark, data_root)
     names = run.feature_names()
     grid = [dict(maxDepth=d, stepSize=s) for d in (4, 6) for s in (0.05, 0.1)]

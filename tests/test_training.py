@@ -80,3 +80,8 @@ def test_tuning_measures_every_setting(spark):
     rows = training_jobs.cross_validated_tuning_job(spark, sf_dir("sf0.001"), folds=2, rounds=2).collect()
     assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
     assert all(0.5 < r["mean_auc"] <= 1 for r in rows)
+
+
+def test_tuning_fits_as_many_rounds_as_the_single_model(spark):
+    rows = training_jobs.cross_validated_tuning_job(spark, sf_dir("sf0.001"), folds=2).collect()
+    assert {r["rounds"] for r in rows} == {training.PROFILES["single"]["maxIter"]}
