@@ -7,6 +7,7 @@ unreadable file stops the job with an error that names the source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -86,12 +87,12 @@ def _reject_rows(df: DataFrame, source: str, table: str, key: str, reason: str)
     )
 
 
-def _split_source(spark: SparkSession, root: str, s: SourceSpec,
-                  cache: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _split_source(spark: SparkSession, root: str, s: SourceSpec, cache: dict[str, DataFrame],
+                  read: Callable[[SparkSession, str, str, str], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Return (loaded rows, rejected rows, one-row counts) for one source."""
     def table(name: str) -> DataFrame:
         if name not in cache:
-            cache[name] = read_table(spark, root, name, s.name)
+            cache[name] = read(spark, root, name, s.name)
         return cache[name]
 
     raw = table(s.table)
@@ -124,9 +125,12 @@ def _split_source(spark: SparkSession, root: str, s: SourceSpec,
     return loaded, rejected, counts
 
 
-def ingest_sources(spark: SparkSession, root: str,
-                   specs: tuple[SourceSpec, ...] = SOURCES) -> Ingested:
-    """Read every registered source below ``root``; stop on the first source that fails."""
+def ingest_sources(spark: SparkSession, root: str, specs: tuple[SourceSpec, ...] = SOURCES,
+                   read: Callable[[SparkSession, str, str, str], DataFrame] = read_table) -> Ingested:
+    """Read every registered source below ``root``; stop on the first source that fails.
+
+    ``read`` gives a table for (spark, root, table, source).
+    """
     if not specs:
         raise SourceLoadError("<none>", "<none>", "no source is registered")
     cache: dict[str, DataFrame] = {}
@@ -134,7 +138,7 @@ def ingest_sources(spark: SparkSession, root: str,
     rejects: list[DataFrame] = []
     reports: list[DataFrame] = []
     for s in specs:
-        loaded, rejected, counts = _split_source(spark, root, s, cache)
+        loaded, rejected, counts = _split_source(spark, root, s, cache, read)
         tables[s.name] = loaded
         rejects.append(rejected)
         reports.append(counts)
