@@ -74,7 +74,8 @@ class FeatureModel:
         return [KEY_COL, *FEATURES, TARGET, *self.indicators, *INTERACTIONS,
                 *self.dummy_columns()]
 
-    def transform(self, cleaned: DataFrame, keep_source: bool = False) -> DataFrame:
+    def transform(self, cleaned: DataFrame, keep_source: bool = False, also: list[str] | None = None) -> DataFrame:
+        """The feature table of cleaned rows, followed by the columns named in ``also``."""
         guarded = []
         for c in cleaned.columns:
             m = self.guard_medians.get(c)
@@ -88,6 +89,7 @@ class FeatureModel:
             *[F.col(c).cast("int").alias(c) for c in self.indicators],
             *interaction_columns(),
             *one_hot_columns(self.vocabulary),
+            *(also or []),
         )
         return out
 

@@ -53,11 +53,12 @@ def target_expr(s: SourceSpec) -> Column:
     return flag_to_int(s.target(F.col(s.target_column)))
 
 
-def unify_source(df: DataFrame, s: SourceSpec, names: list[str] | None = None) -> DataFrame:
+def unify_source(df: DataFrame, s: SourceSpec, names: list[str] | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
     """Project one source's loaded rows to the unified schema.
 
     With several ``names`` (sources sharing table and mapping) each row appears once per name
-    from a single scan.
+    from a single scan.  The source's columns in ``keep`` follow as they are.
     """
     names = names or [s.name]
     source = F.lit(names[0]) if len(names) == 1 else F.explode(F.array(*[F.lit(n) for n in names]))
@@ -66,6 +67,7 @@ def unify_source(df: DataFrame, s: SourceSpec, names: list[str] | None = None) -
         F.col(s.key).cast("long").alias(KEY_COL),
         *[feature_expr(df, s, f).alias(f) for f in FEATURES],
         target_expr(s).alias(TARGET),
+        *(keep or []),
     )
 
 

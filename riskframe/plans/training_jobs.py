@@ -67,9 +67,8 @@ def evaluate_model_job(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def score_batch_job(spark: SparkSession, data_root: str) -> DataFrame:
-    """Fit and save the single model if needed, then score every feature row with the saved one."""
+    """Score every feature row with the saved single model; ``ModelMissingError`` without one."""
     run = _run(spark, data_root)
-    run.fitted("single")
     return score_with_saved_model(spark, run.model_path("single"), run.features())
 
 
@@ -258,9 +257,8 @@ def compare_single_and_ensemble_job(spark: SparkSession, data_root: str) -> Data
 
 
 def score_with_saved_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
-    """Every feature row scored with the saved ensemble, which is fitted first if there is none."""
+    """Every feature row scored with the saved ensemble; ``ModelMissingError`` without one."""
     run = _run(spark, data_root)
-    saved_ensemble(run)
     loaded = SavedEnsemble.load(spark, run.ensemble_path())
     return loaded.score(run.features()).select(SOURCE_COL, KEY_COL, *MEMBERS, "probability", "prediction")
 

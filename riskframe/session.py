@@ -78,6 +78,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Put the complete folder ``staged`` at ``path``; what lies there moves aside, to ``<path>.replaced-<id>``."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}"))
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {staged} to {path}")
+
+
 def table_path(root: str, table: str) -> str:
     """Location of one input table below a data folder."""
     return os.path.join(root, f"{table}.parquet")
