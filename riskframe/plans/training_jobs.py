@@ -17,8 +17,11 @@ from riskframe.operators import ensemble as ens
 from riskframe.operators.metrics import evaluation_row, roc_auc
 from riskframe.operators.oversample import smote
 from riskframe.operators.requests import aligned_vector, domain_check, rejected_requests
+from riskframe.plans.boosting import HELD_OUT, boost, focal_loss, weighted_loss
+from riskframe.plans.rounds import RoundScores, logloss_curve
 from riskframe.plans.training import (
     MEMBERS,
+    POSITIVE_WEIGHT,
     PROFILES,
     LeakFreeRun,
     SavedEnsemble,
@@ -27,7 +30,6 @@ from riskframe.plans.training import (
     fit_gbt,
     member_probabilities,
     probability_col,
-    round_losses,
     sized_for_training,
     vectorized,
 )
@@ -107,25 +109,45 @@ def feature_importance_job(spark: SparkSession, data_root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
-def early_stopped_training_job(spark: SparkSession, data_root: str, patience: int = 50,
-                               max_rounds: int = 300) -> DataFrame:
-    """Stop once validation loss has not improved for ``patience`` rounds; keep the best."""
+def _boosting_rows(run: TrainingRun, held_out: str | None = None) -> DataFrame:
+    """Rebalanced training rows, followed by a part held out from boosting."""
+    train = run.training_vectors()
+    train = sized_for_training(train, train.count()).withColumn(HELD_OUT, F.lit(False))
+    if held_out is None:
+        return train
+    rows = vectorized(run.part(held_out), run.feature_names()).select(TARGET, "features", F.lit(True).alias(HELD_OUT))
+    return train.unionByName(rows)
+
+
+def early_stopped_training_job(spark: SparkSession, data_root: str, patience: int = 50) -> DataFrame:
+    """Boost until the validation loss has not improved for ``patience`` rounds; keep the best round."""
+    run = _run(spark, data_root)
+    found = boost(_boosting_rows(run, "validation"), weighted_loss(POSITIVE_WEIGHT), PROFILES["single"], patience)
+    saved = SavedModel(found.model, run.metadata({"profile": "early_stopped", "rounds_run": found.rounds_run}))
+    saved.save(spark, run.model_path("early_stopped", params=PROFILES["single"]))
+    return run.evaluation(saved, ("test",)).select(
+        F.lit(found.rounds_run).alias("rounds_run"), F.lit(found.best).alias("best_iter"),
+        F.lit(found.held_out[found.best]).alias("best_logloss"), *METRIC_COLUMNS)
+
+
+def train_imbalance_losses_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """One model trained on the weighted log loss and one on the focal loss, measured on test rows."""
     run = _run(spark, data_root)
-    params = dict(PROFILES["single"], maxIter=max_rounds)
-    full = run.fitted("single", params)
-    val = full.prepare(run.part("validation")).select(TARGET, "features")
-    losses = round_losses(full.model, val)
-    best, best_i, rounds = float("inf"), 0, len(losses)
-    for i, v in enumerate(losses):
-        if v < best:
-            best, best_i = v, i
-        elif i - best_i >= patience:
-            rounds = i + 1
-            break
-    kept = run.fitted("single", dict(params, maxIter=best_i + 1), suffix=f"_best{best_i + 1}")
-    metrics = run.evaluation(kept, ("test",))
-    return metrics.select(F.lit(rounds).alias("rounds_run"), F.lit(best_i).alias("best_iter"),
-                          F.lit(best).alias("best_logloss"), *METRIC_COLUMNS)
+    losses = {"weighted": weighted_loss(), "focal": focal_loss()}
+    rows = _boosting_rows(run).persist()
+
+    def fit(name: str) -> DataFrame:
+        found = boost(rows, losses[name], PROFILES["single"])
+        saved = SavedModel(found.model, run.metadata({"profile": name}))
+        saved.save(spark, run.model_path(f"{name}_loss", params=PROFILES["single"]))
+        return run.evaluation(saved, ("test",)).select(
+            F.lit(name).alias("loss"), F.lit(found.losses[0]).alias("loss_first"),
+            F.lit(found.losses[-1]).alias("loss_last"), *METRIC_COLUMNS)
+
+    with ThreadPoolExecutor(len(losses)) as pool:
+        weighted, focal = pool.map(fit, losses)
+    rows.unpersist()
+    return weighted.unionByName(focal)
 
 
 def train_scaled_monolith_job(spark: SparkSession, data_root: str) -> DataFrame:
@@ -149,24 +171,34 @@ def cross_validated_tuning_job(spark: SparkSession, data_root: str, folds: int =
     names = run.feature_names()
     grid = [dict(maxDepth=d, stepSize=s) for d in (4, 6) for s in (0.05, 0.1)]
     rows = run.part("train").withColumn("fold", F.pmod(F.xxhash64(F.lit(run.seed), KEY_COL), F.lit(folds)))
-    scores: list[list[float]] = [[] for _ in grid]
+    parts = []
     for fold in range(folds):
         balanced = smote(rows.filter(F.col("fold") != fold), names, TARGET, seed=run.seed).select(
-            TARGET, array_to_vector("features").alias("features")).persist()
-        train = sized_for_training(balanced, balanced.count()).persist()
-        held_out = vectorized(rows.filter(F.col("fold") == fold), names).select(TARGET, "features").persist()
-
-        def measure(params: dict) -> float:
-            model = fit_gbt(train, dict(params, maxIter=rounds, subsamplingRate=0.8, seed=run.seed))
-            scored = probability_col(model.transform(held_out))
-            return roc_auc(scored, TARGET, "probability").first()["auc"]
-
-        with ThreadPoolExecutor(len(grid)) as pool:
-            for k, auc in enumerate(pool.map(measure, grid)):
-                if auc is not None:  # a fold without one of the classes says nothing
-                    scores[k].append(auc)
-        for df in (balanced, train, held_out):
-            df.unpersist()
+            TARGET, array_to_vector("features").alias("features"))
+        path = run.path(f"folds_{run.tag()}/{fold}-of-{folds}")
+        balanced.write.mode("overwrite").parquet(path)
+        balanced = spark.read.parquet(path)
+        held_out = vectorized(rows.filter(F.col("fold") == fold), names).select(TARGET, "features")
+        parts.append((sized_for_training(balanced, balanced.count()).persist(), held_out.persist()))
+
+    def measure(task: tuple[int, int]) -> float | None:
+        (train, held_out), params = parts[task[0]], grid[task[1]]
+        model = fit_gbt(train, dict(params, maxIter=rounds, subsamplingRate=0.8, seed=run.seed))
+        scored = probability_col(model.transform(held_out)).select(TARGET, "probability").persist()
+        auc = roc_auc(scored, TARGET, "probability").first()["auc"]
+        scored.unpersist()
+        return auc
+
+    # A boosting round is a few short jobs, so all fits run side by side and fill the cores between them.
+    tasks = [(fold, k) for k in reversed(range(len(grid))) for fold in range(folds)]
+    scores: list[list[float]] = [[] for _ in grid]
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        for (_, k), auc in zip(tasks, pool.map(measure, tasks), strict=True):
+            if auc is not None:  # a fold without one of the classes says nothing
+                scores[k].append(auc)
+    for train, held_out in parts:
+        train.unpersist()
+        held_out.unpersist()
     means = [sum(x) / len(x) if x else None for x in scores]
     best = max(range(len(grid)), key=lambda k: (means[k] is not None, means[k] or 0.0))
     return spark.createDataFrame(
@@ -302,7 +334,27 @@ def logloss_history_job(spark: SparkSession, data_root: str) -> DataFrame:
     return out.select("model", "iter", "split", "logloss")
 
 
+def ensemble_logloss_curve_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Validation log loss of the soft vote after every round, written next to the members' histories."""
+    run = _run(spark, data_root)
+    weights = saved_ensemble(run).weights
+    path = run.path(f"loss_history_{run.tag()}/{run.ensemble_path().rsplit('/', 1)[1]}")
+    members = [RoundScores(spark, run.model_path(m)) for m in weights]
+    curve = logloss_curve(run.part("validation"), run.feature_names(), TARGET, members, list(weights.values()))
+    curve.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- scoring typed-in requests ----------------------------------------------------------
+def score_valid_requests(checked: DataFrame, saved: SavedModel, keep: list[str]) -> DataFrame:
+    """The columns in ``keep`` and the ``risk_tier`` of checked requests; rejected ones are kept, and their tier
+    means nothing."""
+    absent = {f: F.lit(0.0) for f in saved.feature_names if f not in FEATURES}
+    answers = {f: F.coalesce(F.col(f), F.lit(0.0)) for f in FEATURES}
+    scored = probability_col(saved.model.transform(saved.prepare(checked.withColumns({**absent, **answers}))))
+    return scored.select(*keep, risk_tier((F.col("probability") > 0.5).cast("int"), F.col("probability")).alias("risk_tier"))
+
+
 def score_request_rows(valid: DataFrame, saved: SavedModel, key: str = "request_id") -> DataFrame:
     """Aligned features, model probability, class, label, tier, factors and advice."""
     absent = {f: F.lit(0.0) for f in saved.feature_names if f not in FEATURES}

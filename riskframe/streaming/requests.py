@@ -28,6 +28,11 @@ REQUEST_TABLE = "profile_requests"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB unless the session names another store."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
 def request_stream(spark: SparkSession, landing_dir: str, dedup_horizon: str | None = None,
                    max_files_per_trigger: int = 1) -> DataFrame:
     """Validated, deduplicated requests arriving in ``landing_dir``."""
@@ -47,8 +52,7 @@ def start_request_scoring(spark: SparkSession, landing_dir: str, model_dir: str,
                           available_now: bool = True, dedup_horizon: str | None = None,
                           max_files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Start the scoring and reject queries; returns both handles."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    use_disk_state(spark)
     saved = SavedModel.load(spark, model_dir)  # frozen before the stream starts
     checked = request_stream(spark, landing_dir, dedup_horizon, max_files_per_trigger)
 

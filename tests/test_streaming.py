@@ -1,12 +1,17 @@
-"""Appending arriving survey rows to a unified table that already holds rows."""
+"""Survey rows appended to a unified table, and daily figures of arriving requests."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators.requests import domain_check
 from riskframe.operators.unify import read_unified, union_sources, write_unified
+from riskframe.plans import training, training_jobs
+from riskframe.plans.training import TrainingRun
 from riskframe.session import table_path
-from riskframe.sources.ingest import ingest_sources
+from riskframe.sources.ingest import ingest_sources, read_table
+from riskframe.streaming.monitor import read_risk_monitor, start_risk_monitor
 from riskframe.streaming.survey import start_survey_append
 from tests.conftest import rows_match, sf_dir
 
@@ -21,3 +26,25 @@ def test_append_keeps_the_table_and_adds_each_row_once(spark, tmp_path):
         survey.where(F.pmod(F.xxhash64("response_id"), F.lit(2)) == wave).write.mode("append").parquet(str(tmp_path / "landing"))
         start_survey_append(spark, str(tmp_path / "landing"), unified, str(tmp_path / "checkpoint")).awaitTermination()
     assert rows_match(read_unified(spark, unified).collect(), rows.select(*read_unified(spark, unified).columns).collect())
+
+
+def test_monitor_corrects_days_and_survives_a_restart(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(training.PROFILES, "single", dict(training.PROFILES["single"], maxIter=3, maxDepth=3))
+        run = TrainingRun(spark, root)
+        saved, model_dir = run.fitted("single"), run.model_path("single")
+    requests = read_table(spark, root, "profile_requests")
+    landing, days = str(tmp_path / "landing"), str(tmp_path / "days")
+    for wave in range(3):  # rows arrive in no order, so every wave changes days of the one before
+        requests.where(F.pmod(F.xxhash64("request_id", "received_at"), F.lit(3)) == wave).repartition(2).write.mode("append").parquet(landing)
+        start_risk_monitor(spark, landing, model_dir, days, str(tmp_path / "checkpoint")).awaitTermination()
+    rows = read_risk_monitor(spark, days).collect()
+    once = domain_check(requests.dropDuplicates(["request_id"]), keep=["received_at"])
+    tiers = training_jobs.score_request_rows(once.where("valid"), saved).select("request_id", "risk_tier")
+    want = once.join(tiers, "request_id", "left").groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("*"), F.count_if(~F.col("valid")), F.count_if(F.col("risk_tier") == "HIGH"))
+    assert rows_match([r[:4] for r in rows], want.collect())
+    for r in rows:
+        valid = r["n_requests"] - r["n_rejected"]
+        assert r["high_pct"] == (100 * r["n_high"] / valid if valid else None)
