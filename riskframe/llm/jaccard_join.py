@@ -5,24 +5,22 @@ both, because unrelated texts all lie at a Jaccard distance near 1 from any docu
 pivots taken from the documents cannot tell them apart:
 
 1. Documents with equal shingle sets form one class, which takes part once.
-2. Pivots are shingles in a fixed order.  A class belongs to the region of its first shingle;
-   the triangle inequality bounds how many shingles two linked classes can differ in, hence how
-   far the first common pivot can lie behind either one's own.  Each class is replicated to the
-   regions within that window (``window_sizes``), with the most frequent pivots left out as far
-   as the bound allows.
-3. Classes that meet in a region form neighbourhoods of near copies.  There document pivots
-   do separate: each class goes to its nearest pivot, and to every other one that is at most
-   twice the distance bound farther (``voronoi``).  Regions split again until they are small and
-   are then compared exactly.
+2. Linked sets differ in few shingles, at most a fixed share of their sizes.  Shingles are dealt by hash into
+   more parts than that number (``SizeLevels``), so linked sets have at least one equal part, and each
+   class is replicated to the neighbourhoods of its parts.  Unrelated texts have no equal part, however
+   many there are, so neighbourhoods hold near copies only.
+3. In a neighbourhood document pivots separate: each class goes to the region of its nearest pivot, and to
+   every other one that is at most twice the distance bound farther (``voronoi``).  Regions split again until
+   they are small or pivots no longer divide them, and are then compared exactly.
 
 No step emits all pairs of a group: regions return a spanning forest of their links.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -35,22 +33,49 @@ from riskframe.llm.spool import Spool
 from riskframe.llm.words import WordHasher, mix, shingle_set
 from riskframe.session import table_path
 
-LEAF = 256
+LEAF = 8
 PIVOTS = 16
 REGION_LIMIT = 4096
+FILTER_BITS = 1 << 25
 _SEEDS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25))
 
 
-def extra(n: int) -> int:
-    """Common shingles that two linked sets of at least ``n`` shingles are made to show."""
-    return n // 10 + 1
+class SizeLevels:
+    """In how many parts to compare sets, by size.
 
+    Sizes form levels such that linked sets lie in the same level or in neighbouring ones.  A set takes part
+    in its own level and in the next.  Sets linked there differ in at most ``d`` shingles, so of ``d + spare`` parts
+    at least ``spare`` are equal.
+    """
 
-def window_sizes(n: int, threshold: Fraction) -> tuple[int, int]:
-    """For a set of ``n`` shingles: how many of its first ones to use as pivots, and how many of
-    the most frequent of those may be left out without losing a link."""
-    least = ceil(threshold * n)
-    return min(n, n - least + extra(n)), extra(least) - 1
+    def __init__(self, threshold: Fraction):
+        self.bounds, self.parts = [1], []
+        while self.bounds[-1] < 1 << 32:
+            self.bounds.append(int(self.bounds[-1] / threshold) + 1)
+            d = int((1 - threshold) / (1 + threshold) * 2 * (self.bounds[-1] - 1))
+            self.parts.append((d, 2 + d // 12))
+
+    def signatures(self, s: np.ndarray) -> np.ndarray:
+        """A hash of every part of a set.
+
+        Parts without shingles count only if a set has ``spare`` of them; with fewer, linked sets have another
+        equal part.
+        """
+        if not len(s):
+            return s
+        own, found = bisect_right(self.bounds, len(s)) - 1, []
+        values = mix(s ^ _SEEDS[0])
+        for level in (own, own + 1):
+            d, spare = self.parts[level]
+            if d:  # otherwise only equal sets are linked
+                n = d + spare
+                part = (s % np.uint64(n)).astype(np.int64)
+                total = np.zeros(n, np.uint64)
+                np.add.at(total, part, values)
+                filled = np.bincount(part, minlength=n) > 0
+                named = mix(total ^ mix(np.uint64(level << 32) + np.arange(n, dtype=np.uint64)))
+                found.append(named[filled] if n - filled.sum() < spare else named)
+        return np.concatenate(found) if found else s[:0]
 
 
 def _linked(common: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -121,7 +146,7 @@ def join_region(sets: list[np.ndarray], threshold: Fraction, leaf: int = LEAF) -
         region = todo.pop()
         members = [sets[i] for i in region]
         if len(region) > leaf:
-            picks = np.linspace(0, len(region) - 1, PIVOTS).astype(int)
+            picks = np.linspace(0, len(region) - 1, min(PIVOTS, len(region) // 2)).astype(int)
             inside = voronoi(pivot_distances(members, [members[i] for i in picks]), threshold)
             if inside.sum(axis=0).max() <= 0.7 * len(region):
                 parts = {region[inside[:, k]].tobytes() for k in range(inside.shape[1])}
@@ -140,19 +165,19 @@ def _fingerprint(s: np.ndarray) -> tuple[int, int]:
 
 def _profiles(width: int, threshold: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, levels = WordHasher(), SizeLevels(threshold)
         for batch in batches:
-            sizes, prints, heads = [], [], []
+            sizes, prints, parts = [], [], []
             for text in batch.column(1):
                 s = shingle_set(hasher.hashes(text.as_py()), width)
                 sizes.append(len(s))
                 prints.append(_fingerprint(s) if len(s) else (None, None))
-                heads.append(s[:window_sizes(len(s), threshold)[0]].view(np.int64))
-            ends = np.cumsum([0] + [len(h) for h in heads]).astype(np.int32)
-            pivots = pa.ListArray.from_arrays(ends, np.concatenate(heads) if heads else np.array([], np.int64))
+                parts.append(levels.signatures(s).view(np.int64))
+            ends = np.cumsum([0] + [len(x) for x in parts]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(parts) if parts else np.array([], np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
-                 pa.array([p[1] for p in prints], pa.int64()), pivots], ["doc_id", "n", "f1", "f2", "pivots"])
+                 pa.array([p[1] for p in prints], pa.int64()), lists], ["doc_id", "n", "f1", "f2", "parts"])
     return run
 
 
@@ -230,6 +255,19 @@ def _bounded_regions(members: DataFrame, texts: DataFrame, width: int, threshold
         level += 1
 
 
+def _mostly_listed(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts whose ``node`` is listed, and a few others, without a shuffle of the texts.
+
+    Listed nodes set bits in a table of at most ``FILTER_BITS`` / 64 rows, which is broadcast.
+    """
+    def place(node):
+        return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS))
+    bits = (nodes.select(place("node").alias("place")).groupBy(F.shiftright("place", 6).alias("block"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")))
+    return (texts.withColumn("place", place("node")).withColumn("block", F.shiftright("place", 6))
+            .join(F.broadcast(bits), "block").where(F.expr("shiftright(bits, int(place % 64)) & 1 = 1")).select(texts.columns))
+
+
 def similar_classes(docs: DataFrame, width: int = 5, threshold: Fraction | str = "0.8",
                     region_limit: int = REGION_LIMIT) -> DataFrame:
     """Group documents whose shingle sets are linked, directly or through others.
@@ -246,25 +284,18 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: Fraction | str =
     spool = Spool(spark, "jaccard")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = spool.write(texts.mapInArrow(
-        _profiles(width, threshold), "doc_id long, n long, f1 long, f2 long, pivots array<long>"), "profiles")
-    classes = spool.write(profiles.where("f1 IS NOT NULL").groupBy("f1", "f2").agg(
-        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("pivots").alias("pivots")), "classes")
-
-    # Regions of shingle pivots.  A pivot that only one class has cannot carry a link.
-    visits = classes.where("node IS NOT NULL").select("node", "n", F.explode("pivots").alias("pivot"))
-    met = visits.groupBy("pivot").agg(F.count("*").alias("seen")).where("seen > 1")
-    least = F.ceil(F.col("n") * threshold.numerator / F.lit(threshold.denominator) - 1e-9)
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("seen"), "pivot")
-    kept = spool.write(visits.join(met, "pivot").withColumn("rank", F.row_number().over(commonest_first))
-                       .where(F.col("rank") > F.floor(least / 10)).select("node", "pivot"), "kept")
-    first = kept.groupBy("pivot").agg(F.min("node").alias("b")).select("pivot", "b")
-    meetings = kept.join(first, "pivot").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    near = connected_components(meetings, spool, "near").select(F.col("component").alias("region"), "node")
-    spool.drop("kept")
-
-    members = spool.write(near, "members")
-    near_texts = members.select("node").join(classes.select("node", "f1"), "node").join(
-        texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        _profiles(width, threshold), "doc_id long, n long, f1 long, f2 long, parts array<long>"), "profiles")
+    classes = spool.write(profiles.where("f1 IS NOT NULL").groupBy("f1", "f2").agg(F.min("doc_id").alias("node")), "classes")
+
+    # Neighbourhoods: sets that have a part in common, directly or through others.
+    parts = profiles.where("doc_id IS NOT NULL").select("f1", F.explode("parts").alias("part"))
+    meetings = (parts.withColumn("first", F.min("f1").over(Window.partitionBy("part")))
+                .where("f1 != first").select(F.col("f1").alias("a"), F.col("first").alias("b")).distinct())
+    near = connected_components(meetings, spool, "near").select(F.col("component").alias("region"), F.col("node").alias("f1"))
+    members = spool.write(near.join(classes.where("node IS NOT NULL"), "f1").select("region", "node", "f1"), "members")
+    listed = _mostly_listed(texts.select(F.col("doc_id").alias("node"), "text"), members)
+    near_texts = members.select("node", "f1").join(listed, "node")
+    members = members.select("region", "node")
     regions = _bounded_regions(members, near_texts, width, threshold, region_limit, spool)
     links = (regions.join(near_texts, "node").groupBy("region")
              .applyInPandas(_solve(width, threshold), "a long, b long"))
@@ -284,8 +315,8 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0
     text has no words or no other document has its group.
     """
     groups = similar_classes(docs, width, threshold)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     again = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept if again else kept.dropDuplicates()
 

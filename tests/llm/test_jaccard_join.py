@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from riskframe.llm.jaccard_join import similar_classes
+from riskframe.llm.jaccard_join import SizeLevels, join_region, similar_classes, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, n int, region string"
 
@@ -61,11 +63,6 @@ def test_matches_all_pairs(spark, width, threshold, limit):
 
 
 def test_large_regions_split_around_pivots():
-    import numpy as np
-
-    from fractions import Fraction
-
-    from riskframe.llm.jaccard_join import join_region
     rng = np.random.default_rng(3)
     bases = [rng.choice(10_000, 60, replace=False) for _ in range(30)]
     sets = []
@@ -79,6 +76,28 @@ def test_large_regions_split_around_pivots():
     assert len(set(whole)) > 25
 
 
+@pytest.mark.parametrize("threshold", [Fraction("0.9"), Fraction("0.8")])
+def test_linked_sets_have_a_part_in_common(threshold):
+    rng, levels, met = np.random.default_rng(1), SizeLevels(threshold), 0
+    def draw(n):
+        return rng.integers(1, 1 << 63, n).astype(np.uint64)
+    for _ in range(4000):
+        common = draw(rng.choice([4, 9, 10, 30, 100, 700]))
+        free = int(len(common) / threshold) - len(common)  # as many other shingles as a link allows
+        left = rng.integers(0, free + 1)
+        a, b = (np.unique(np.concatenate((common, draw(k)))) for k in (left, free - left))
+        assert len(a) == len(b) == len(common) or set(levels.signatures(a)) & set(levels.signatures(b))
+        other = draw(len(a))
+        met += bool(set(levels.signatures(a)) & set(levels.signatures(other)))
+    assert met < 40  # unrelated sets hardly ever do
+
+
+def test_no_clash_with_other_columns(spark):
+    rows = [(1, "a b c d", 5), (2, "a b c d", 6), (3, "other words here", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped_id long")
+    assert sorted(map(tuple, without_near_duplicates(docs).collect())) == [rows[0], rows[2]]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(1, "a b c d", 1, "x")] * 3 + [(None, "a b c d", 1, "x"), (None, "only this one", 1, "x"), (5, None, 1, "x")]
     got = similar_classes(spark.createDataFrame(rows, SCHEMA), 3, "0.9").collect()
