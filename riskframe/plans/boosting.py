@@ -21,7 +21,7 @@ from riskframe.sources.registry import TARGET
 
 LARGEST_STEP = 4.0
 LEAST_CURVATURE = 1e-6
-CHECKPOINT_ROUNDS = 10
+CHECKPOINT_ROUNDS = 3
 HELD_OUT = "held_out"
 
 
@@ -128,12 +128,12 @@ def boost(rows: DataFrame, loss: Loss, params: dict, patience: int | None = None
         moved = fitted.transform(state).select(
             "features", label, HELD_OUT, (F.col("margin") + rate * F.col("prediction")).alias("margin"))
         moved = moved.checkpoint() if k % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1 else moved.persist()
-        means = {x[HELD_OUT]: x for x in moved.groupBy(HELD_OUT).agg(
-            F.avg(loss.weight(y) * loss.value(r)).alias("loss"), F.avg(-F.log(r)).alias("log_loss")).collect()}
+        train_loss, held_out_loss = moved.agg(F.avg(F.when(~F.col(HELD_OUT), loss.weight(y) * loss.value(r))),
+                                              F.avg(F.when(F.col(HELD_OUT), -F.log(r)))).first()
         state.unpersist()
         state = moved
-        out.losses.append(means[False]["loss"])
-        out.held_out.append(means[True]["log_loss"] if True in means else None)
+        out.losses.append(train_loss)
+        out.held_out.append(held_out_loss)
         if patience is not None:
             if out.best < 0 or out.held_out[k] < out.held_out[out.best]:
                 out.best = k

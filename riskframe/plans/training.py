@@ -25,7 +25,7 @@ from riskframe.operators.oversample import smote
 from riskframe.operators.scale import StandardScaler, fit_standard_scaler
 from riskframe.operators.split import stratified_split
 from riskframe.plans.run import PreparationRun, read_text, write_text
-from riskframe.session import path_exists
+from riskframe.session import fresh_dir, path_exists
 from riskframe.sources.registry import KEY_COL, SOURCE_COL, TARGET
 
 POSITIVE_WEIGHT = 1.5
@@ -246,7 +246,8 @@ class TrainingRun(PreparationRun):
             vectors = self.training_vectors()
             train = sized_for_training(vectors, vectors.count()).persist()
             saved = SavedModel(fit_gbt(train, params or PROFILES[profile]),
-                               self.metadata({"profile": profile, "params": params or PROFILES[profile]}))
+                               self.metadata({"profile": profile, "params": params or PROFILES[profile],
+                                              "vote_weights": {profile: 1.0}}))
             saved.save(self.spark, path)
             train.unpersist()
             return saved
@@ -266,8 +267,8 @@ class TrainingRun(PreparationRun):
 
             def fit(profile: str) -> None:
                 model = fit_gbt(train, PROFILES[profile])
-                SavedModel(model, self.metadata({"profile": profile, "params": PROFILES[profile]})
-                           ).save(self.spark, self.model_path(profile))
+                SavedModel(model, self.metadata({"profile": profile, "params": PROFILES[profile],
+                                                 "vote_weights": {profile: 1.0}})).save(self.spark, self.model_path(profile))
 
             with ThreadPoolExecutor(len(missing)) as pool:
                 list(pool.map(fit, missing))
@@ -280,6 +281,11 @@ class TrainingRun(PreparationRun):
         return self.path(f"models_{self.tag()}/ensemble-{hashlib.sha256(repr(folders).encode()).hexdigest()[:8]}")
 
     def save_vote(self, weights: dict[str, float]) -> None:
+        """Save the vote, and each member's weight in its own metadata."""
+        for m, weight in weights.items():
+            meta = f"{self.model_path(m)}/metadata"
+            write_text(self.spark, meta, json.dumps({**json.loads(read_text(self.spark, meta)), "vote_weights": {m: weight}},
+                                                    sort_keys=True))
         folders = {m: self.model_path(m).rsplit("/", 1)[1] for m in weights}
         write_text(self.spark, self.ensemble_path(), json.dumps({"members": folders, "weights": weights}))
 
@@ -290,7 +296,10 @@ class TrainingRun(PreparationRun):
 
     def evaluation(self, saved: SavedModel, splits: tuple[str, ...]) -> DataFrame:
         parts = self.parts().filter(F.col("split").isin(*splits))
-        scored = saved.score(parts)
+        # Counts, distinct scores and ranks each read the rows, which go through the model once.
+        path = fresh_dir(self.spark, "scored")
+        saved.score(parts).select("split", TARGET, "probability", "prediction").write.parquet(path)
+        scored = self.spark.read.parquet(path)
         return evaluation_row(scored, TARGET, "probability", "prediction", ["split"]).select(
             "split", "n_rows", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "auc")
 

@@ -244,8 +244,12 @@ def saved_ensemble(run: TrainingRun) -> SavedEnsemble:
 
 
 def train_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
-    """Metrics of the three members and their soft vote; members, weights and loss histories are saved."""
+    """Metrics of the three members and their soft vote.
+
+    Members, weights, loss histories and the comparison with the single model are saved.
+    """
     run = _run(spark, data_root)
+    run.fitted_members(("single", *MEMBERS))
     _loss_histories(run)
     weights = saved_ensemble(run).weights
     scores = _member_scores(run, ("validation", "test"))
@@ -259,6 +263,7 @@ def train_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
     wt = F.lit(None).cast("double")
     for m in MEMBERS:
         wt = F.when(F.col("model") == m, F.lit(weights[m])).otherwise(wt)
+    _comparison(run, table)
     test = table.filter(F.col("split") == "test").collect()  # four rows
     acc = {r["model"]: r["accuracy"] for r in test}
     best_member = max(MEMBERS, key=lambda m: (acc[m], -MEMBERS.index(m)))
@@ -267,27 +272,31 @@ def train_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
                         F.lit(best).alias("best"))
 
 
-def compare_single_and_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
-    """The single model against the ensemble on validation and test rows, with the winner.
+def _comparison(run: TrainingRun, ensemble: DataFrame) -> DataFrame:
+    """The single model against the ensemble on validation and test rows, with the winner; also written.
 
-    The ensemble wins only with a strictly higher test accuracy.  The comparison is also written.
+    The ensemble wins only with a strictly higher test accuracy.
     """
-    run = _run(spark, data_root)
     single = run.evaluation(run.fitted("single"), ("validation", "test")).withColumn("model", F.lit("single"))
-    ensemble = train_ensemble_job(spark, data_root).filter("model = 'ensemble'")
     columns = ["model", "split", *METRIC_COLUMNS]
-    both = single.select(*columns).unionByName(ensemble.select(*columns)).collect()  # four rows
+    both = single.select(*columns).unionByName(ensemble.where("model = 'ensemble'").select(*columns)).collect()  # four rows
     base = {r["split"]: r for r in both if r["model"] == "single"}
     test = {r["model"]: r["accuracy"] for r in both if r["split"] == "test"}
     best = "ensemble" if test["ensemble"] > test["single"] else "single"
     rows = [(*r, r["accuracy"] - base[r["split"]]["accuracy"], r["f1"] - base[r["split"]]["f1"], best) for r in both]
-    table = spark.createDataFrame(rows, (
+    table = run.spark.createDataFrame(rows, (
         "model string, split string, n_rows long, tn long, fp long, fn long, tp long, accuracy double, precision double, "
         "recall double, f1 double, auc double, accuracy_gain double, f1_gain double, best string"))
     table.coalesce(1).write.mode("overwrite").parquet(run.path("reports/single_and_ensemble"))
     return table
 
 
+def compare_single_and_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
+    """Train the single model and the ensemble on the same rows and compare them."""
+    train_ensemble_job(spark, data_root)
+    return spark.read.parquet(_run(spark, data_root).path("reports/single_and_ensemble"))
+
+
 def score_with_saved_ensemble_job(spark: SparkSession, data_root: str) -> DataFrame:
     """Every feature row scored with the saved ensemble; ``ModelMissingError`` without one."""
     run = _run(spark, data_root)

@@ -33,6 +33,7 @@ def test_ensemble_is_saved_with_its_weights_and_compared(spark):
 
     saved = SavedEnsemble.load(spark, TrainingRun(spark, root).ensemble_path())
     assert sum(saved.weights.values()) == pytest.approx(1)
+    assert all(m.metadata["vote_weights"] == {name: saved.weights[name]} for name, m in saved.members.items())
     scored = training_jobs.score_with_saved_ensemble_job(spark, root)  # saved above
     vote = sum(F.col(m) * w for m, w in saved.weights.items())
     assert scored.where(F.abs(vote - F.col("probability")) > 1e-12).isEmpty()
