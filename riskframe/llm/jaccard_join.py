@@ -5,10 +5,12 @@ both, because unrelated texts all lie at a Jaccard distance near 1 from any docu
 pivots taken from the documents cannot tell them apart:
 
 1. Documents with equal shingle sets form one class, which takes part once.
-2. Linked sets differ in few shingles, at most a fixed share of their sizes.  Shingles are dealt by hash into
-   more parts than that number (``SizeLevels``), so linked sets have at least one equal part, and each
-   class is replicated to the neighbourhoods of its parts.  Unrelated texts have no equal part, however
-   many there are, so neighbourhoods hold near copies only.
+2. Each class is replicated to neighbourhoods, within windows that the triangle inequality of the symmetric
+   difference sets, so that linked classes meet in one.  From ``PARTS_FROM`` on, linked sets differ in few
+   shingles: these are dealt by hash into more parts than can differ (``SizeLevels``), and sets meet by an equal
+   part, which unrelated texts don't have.  Below it such parts would be too small to tell texts apart: there
+   the first shingles of a fixed order are the meeting points, with the most frequent left out as far as the
+   bound allows (``window_sizes``).
 3. In a neighbourhood document pivots separate: each class goes to the region of its nearest pivot, and to
    every other one that is at most twice the distance bound farther (``voronoi``).  Regions split again until
    they are small or pivots no longer divide them, and are then compared exactly.
@@ -21,6 +23,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -36,10 +39,23 @@ from riskframe.session import table_path
 LEAF = 8
 PIVOTS = 16
 REGION_LIMIT = 4096
+PARTS_FROM = Fraction("0.9")
 FILTER_BITS = 1 << 25
 _SEEDS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25))
 
 
+def extra(n: int) -> int:
+    """Common shingles that two linked sets of at least ``n`` shingles are made to show."""
+    return n // 10 + 1
+
+
+def window_sizes(n: int, threshold: Fraction) -> tuple[int, int]:
+    """For a set of ``n`` shingles: how many of its first ones to meet others by, and how many of the most frequent
+    of those may be left out without losing a link."""
+    least = ceil(threshold * n)
+    return min(n, n - least + extra(n)), extra(least) - 1
+
+
 class SizeLevels:
     """In how many parts to compare sets, by size.
 
@@ -148,7 +164,7 @@ def join_region(sets: list[np.ndarray], threshold: Fraction, leaf: int = LEAF) -
         if len(region) > leaf:
             picks = np.linspace(0, len(region) - 1, min(PIVOTS, len(region) // 2)).astype(int)
             inside = voronoi(pivot_distances(members, [members[i] for i in picks]), threshold)
-            if inside.sum(axis=0).max() <= 0.7 * len(region):
+            if (inside.sum(axis=0) ** 2).sum() <= 0.5 * len(region) ** 2:  # else comparing all of it costs less
                 parts = {region[inside[:, k]].tobytes() for k in range(inside.shape[1])}
                 todo += [p for p in (np.frombuffer(b, region.dtype) for b in parts) if len(p) > 1]
                 continue
@@ -165,19 +181,19 @@ def _fingerprint(s: np.ndarray) -> tuple[int, int]:
 
 def _profiles(width: int, threshold: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, levels = WordHasher(), SizeLevels(threshold)
+        hasher, levels = WordHasher(), SizeLevels(threshold) if threshold >= PARTS_FROM else None
         for batch in batches:
-            sizes, prints, parts = [], [], []
+            sizes, prints, marks = [], [], []
             for text in batch.column(1):
                 s = shingle_set(hasher.hashes(text.as_py()), width)
                 sizes.append(len(s))
                 prints.append(_fingerprint(s) if len(s) else (None, None))
-                parts.append(levels.signatures(s).view(np.int64))
-            ends = np.cumsum([0] + [len(x) for x in parts]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.concatenate(parts) if parts else np.array([], np.int64))
+                marks.append((levels.signatures(s) if levels else s[:window_sizes(len(s), threshold)[0]]).view(np.int64))
+            ends = np.cumsum([0] + [len(x) for x in marks]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(marks) if marks else np.array([], np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
-                 pa.array([p[1] for p in prints], pa.int64()), lists], ["doc_id", "n", "f1", "f2", "parts"])
+                 pa.array([p[1] for p in prints], pa.int64()), lists], ["doc_id", "n", "f1", "f2", "marks"])
     return run
 
 
@@ -255,6 +271,28 @@ def _bounded_regions(members: DataFrame, texts: DataFrame, width: int, threshold
         level += 1
 
 
+def _equal_parts(profiles: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the fingerprints of sets with an equal part and the first set that has it."""
+    parts = profiles.where("doc_id IS NOT NULL").select("f1", F.explode("marks").alias("part"))
+    return (parts.withColumn("first", F.min("f1").over(Window.partitionBy("part")))
+            .where("f1 != first").select(F.col("f1").alias("a"), F.col("first").alias("b")).distinct())
+
+
+def _common_shingles(profiles: DataFrame, threshold: Fraction, spool: Spool) -> DataFrame:
+    """Links ``a``, ``b`` between the fingerprints of sets with a common shingle in their windows and the first
+    set that has it."""
+    classes = spool.write(profiles.where("doc_id IS NOT NULL AND f1 IS NOT NULL").groupBy("f1").agg(
+        F.first("n").alias("n"), F.first("marks").alias("marks")), "windows")
+    visits = classes.select("f1", "n", F.explode("marks").alias("shingle"))
+    met = visits.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    least = F.ceil(F.col("n") * threshold.numerator / F.lit(threshold.denominator) - 1e-9)
+    commonest_first = Window.partitionBy("f1").orderBy(F.desc("seen"), "shingle")
+    kept = spool.write(visits.join(met, "shingle").withColumn("rank", F.row_number().over(commonest_first))
+                       .where(F.col("rank") > F.floor(least / 10)).select("f1", "shingle"), "kept")
+    first = kept.groupBy("shingle").agg(F.min("f1").alias("b"))
+    return kept.join(first, "shingle").where("f1 != b").select(F.col("f1").alias("a"), "b").distinct()
+
+
 def _mostly_listed(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The texts whose ``node`` is listed, and a few others, without a shuffle of the texts.
 
@@ -284,13 +322,9 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: Fraction | str =
     spool = Spool(spark, "jaccard")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = spool.write(texts.mapInArrow(
-        _profiles(width, threshold), "doc_id long, n long, f1 long, f2 long, parts array<long>"), "profiles")
+        _profiles(width, threshold), "doc_id long, n long, f1 long, f2 long, marks array<long>"), "profiles")
     classes = spool.write(profiles.where("f1 IS NOT NULL").groupBy("f1", "f2").agg(F.min("doc_id").alias("node")), "classes")
-
-    # Neighbourhoods: sets that have a part in common, directly or through others.
-    parts = profiles.where("doc_id IS NOT NULL").select("f1", F.explode("parts").alias("part"))
-    meetings = (parts.withColumn("first", F.min("f1").over(Window.partitionBy("part")))
-                .where("f1 != first").select(F.col("f1").alias("a"), F.col("first").alias("b")).distinct())
+    meetings = _equal_parts(profiles) if threshold >= PARTS_FROM else _common_shingles(profiles, threshold, spool)
     near = connected_components(meetings, spool, "near").select(F.col("component").alias("region"), F.col("node").alias("f1"))
     members = spool.write(near.join(classes.where("node IS NOT NULL"), "f1").select("region", "node", "f1"), "members")
     listed = _mostly_listed(texts.select(F.col("doc_id").alias("node"), "text"), members)
