@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.session import fresh_dir
 
+#: Lets Spark remove a job's shuffle files when it ends, not when the JVM happens to collect garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Spool:
     """Tables written by one run of an operator; ``drop`` removes one that is no longer read."""
@@ -22,7 +25,15 @@ class Spool:
     def write(self, df: DataFrame, name: str, **options: str) -> DataFrame:
         """Write ``df`` as Parquet and return it as read back."""
         path = f"{self.root}/{name}"
-        df.write.options(compression="zstd", **options).parquet(path)
+        before = self.spark.conf.get(CLEAN_UP, None)
+        self.spark.conf.set(CLEAN_UP, "true")
+        try:
+            df.write.options(compression="zstd", **options).parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(CLEAN_UP)
+            else:
+                self.spark.conf.set(CLEAN_UP, before)
         self._written.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
