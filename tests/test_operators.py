@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import losses
 from riskframe.operators import ensemble, metrics
-from riskframe.operators.oversample import exact_knn, smote
+from riskframe.operators.oversample import block_splits, blocks_of, exact_knn, smote
 from riskframe.operators.quantiles import approx_medians, exact_medians
 from riskframe.operators.ranking import exclusive_prefix_sum, hash_bucket
 from riskframe.operators.requests import domain_check
@@ -239,6 +239,25 @@ def test_exact_knn_matches_brute_force(spark):
         assert mine == pytest.approx(d, abs=1e-9)
 
 
+def test_near_points_share_blocks_of_even_size():
+    rnd = np.random.default_rng(7)
+    groups = np.repeat([[1.0, 0.0], [0.0, 1.0]], [3000, 1000], axis=0)  # as of two sources
+    points = np.hstack([rnd.normal(size=(4000, 3)), groups])
+    blocks = blocks_of(points, block_splits(points[::4], 40))
+    sizes = np.bincount(blocks)
+    assert len(sizes) == 40 and sizes.max() < 400
+    spread = np.mean([points[blocks == b, :3].var(axis=0).sum() for b in range(40)])
+    assert spread < 0.5 * points[:, :3].var(axis=0).sum()
+
+
+def test_knn_counts_copies_of_far_points(spark):
+    rows = [(i, [float(i), 0.0], 1 + i % 3) for i in range(30)] + [(99, [1000.0, 1.0], 2)]
+    df = spark.createDataFrame(rows, "id long, vec array<double>, m long")
+    got = {r["id"]: [(s["nid"], s["take"]) for s in r["neighbours"]] for r in exact_knn(df, k=4, window=4).collect()}
+    assert got[99] == [(29, 3)]  # one copy of its own, then three of the nearest
+    assert got[10] == [(9, 1), (11, 2)]
+
+
 def test_smote_counts_and_segments(spark):
     rnd = np.random.default_rng(2)
     maj = [(0, float(a), float(b)) for a, b in rnd.normal(size=(60, 2))]
