@@ -239,6 +239,28 @@ def test_exact_knn_matches_brute_force(spark):
         assert mine == pytest.approx(d, abs=1e-9)
 
 
+def test_split_moves_only_rows_near_a_cut(spark):
+    df = spark.range(0, 40_000, 1, 4).select(F.lit("s").alias("dataset_source"), F.col("id").alias("source_row_id"),
+                                    (F.col("id") % 3 == 0).cast("int").alias("burnout_target"), F.rand(1).alias("x"))
+    out = stratified_split(df)
+    order = F.xxhash64(F.lit(42), "dataset_source", "source_row_id")
+    spans = {(r[0], r[1]): (r[2], r[3], r[4]) for r in out.groupBy("burnout_target", "split").agg(
+        F.min(order), F.max(order), F.count("*")).collect()}
+    for c in (0, 1):
+        assert spans[c, "test"][1] < spans[c, "validation"][0] and spans[c, "validation"][1] < spans[c, "train"][0]
+    assert sum(spans[c, "test"][2] for c in (0, 1)) == 6000
+    stayed = out.where(F.spark_partition_id() == F.floor(F.col("source_row_id") / 10_000)).count()
+    assert stayed > 39_000
+
+
+def test_split_keeps_rows_that_share_a_key(spark):
+    df = spark.range(500).select(F.lit("s").alias("dataset_source"), F.lit(1).cast("long").alias("source_row_id"),
+                                 F.lit(1).alias("burnout_target"), F.col("id").cast("double").alias("x"))
+    out = stratified_split(df)
+    assert out.select("x").distinct().count() == 500
+    assert {r[0]: r[1] for r in out.groupBy("split").count().collect()} == {"test": 75, "validation": 75, "train": 350}
+
+
 def test_near_points_share_blocks_of_even_size():
     rnd = np.random.default_rng(7)
     groups = np.repeat([[1.0, 0.0], [0.0, 1.0]], [3000, 1000], axis=0)  # as of two sources
