@@ -29,8 +29,8 @@ SEQUENCE = 2048
 LOT_PIECES = 8000
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 4
-POPULATION = 4
+GENERATIONS = 20  # in a row without a sequence saved, after which an island rests
+POPULATION = 8
 _PIECES = "doc_id long, row long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -99,17 +99,21 @@ def crossover(mother: list[list[int]], father: list[list[int]], lengths: list[in
 
 def evolve(population: list[list[list[int]]], lengths: list[int], capacity: int, generations: int,
            rng: random.Random) -> list[list[list[int]]]:
-    """Generations of crossover on one island; stops at the least possible number of sequences."""
+    """Crossover on one island, up to the least possible number of sequences.
+
+    Ends earlier only once ``generations`` in a row have saved no sequence.
+    """
     def score(bins):
         return fitness(bins, lengths, capacity)
     bound = -(-sum(lengths) // capacity)
     population.sort(key=score, reverse=True)
-    for _ in range(generations):
-        if len(population[0]) <= bound:
-            break
+    idle = 0
+    while len(population[0]) > bound and idle < generations:
+        before = len(population[0])
         mother, father = rng.sample(population, 2)
         population[-1] = crossover(mother, father, lengths, capacity, rng)
         population.sort(key=score, reverse=True)
+        idle = 0 if len(population[0]) < before else idle + 1
     return population
 
 
