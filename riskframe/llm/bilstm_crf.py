@@ -65,9 +65,30 @@ class Tagger:
             grads[f"{side}b"] += dz.sum(0)
             dh, dc = dz @ wh.T, dc * f
 
+    def _states(self, x: np.ndarray, side: str) -> np.ndarray:
+        """The outputs of ``_lstm`` by position, unit and window, without what only training needs."""
+        # A sigmoid is a tanh of half its argument, so all gates take one call.
+        half = np.repeat(np.array([0.5, 0.5, 0.5, 1], np.float32), HIDDEN)
+        seen = np.ascontiguousarray(((self.p[f"{side}x"] + self.p[f"{side}b"]) * half).T)
+        kept = np.ascontiguousarray((self.p[f"{side}h"] * half).T)
+        width, n = x.shape
+        h = c = np.zeros((HIDDEN, n), np.float32)
+        out = np.empty((width, HIDDEN, n), np.float32)
+        for t in range(width) if side == "f" else range(width - 1, -1, -1):
+            z = kept @ h
+            z += seen.take(x[t], axis=1, mode="clip")
+            np.tanh(z, out=z)
+            gates = z[:3 * HIDDEN]
+            gates += 1
+            gates *= 0.5
+            c = gates[HIDDEN:2 * HIDDEN] * c + gates[:HIDDEN] * z[3 * HIDDEN:]
+            h = np.multiply(gates[2 * HIDDEN:], np.tanh(c), out=out[t])
+        return out
+
     def emissions(self, x: np.ndarray) -> np.ndarray:
-        """Tag scores by position, window and tag."""
-        return np.concatenate([self._lstm(x, "f")[0], self._lstm(x, "b")[0]], axis=2) @ self.p["out"] + self.p["bias"]
+        """Tag scores by position, tag and window."""
+        x, out = np.ascontiguousarray(x.T), self.p["out"].T
+        return out[:, :HIDDEN] @ self._states(x, "f") + out[:, HIDDEN:] @ self._states(x, "b") + self.p["bias"][:, None]
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log likelihood of the tags ``y`` and its gradients."""
@@ -117,14 +138,18 @@ class Tagger:
     def decode(self, x: np.ndarray) -> np.ndarray:
         """The likeliest tag sequence of every window (Viterbi)."""
         e, moves = self.emissions(x), self.p["moves"]
-        score, back = e[0], []
+        score, back = e[0], np.zeros(e.shape, np.int8)
         for t in range(1, len(e)):
-            options = score[:, :, None] + moves
-            back.append(options.argmax(1))
-            score = options.max(1) + e[t]
+            best = score[0] + moves[0][:, None]
+            for k in range(1, len(moves)):
+                option = score[k] + moves[k][:, None]
+                better = option > best
+                back[t][better] = k
+                np.maximum(best, option, out=best)
+            score = best + e[t]
         tags = np.empty(x.shape, np.int64)
-        tags[:, -1] = score.argmax(1)
+        tags[:, -1] = score.argmax(0)
         rows = np.arange(len(x))
         for t in range(len(e) - 1, 0, -1):
-            tags[:, t - 1] = back[t - 1][rows, tags[:, t]]
+            tags[:, t - 1] = back[t][tags[:, t], rows]
         return tags

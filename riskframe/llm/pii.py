@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 with CRF transitions (``bilstm_crf``) learns from labelled spans and adds further ones, such as card
 numbers that stand side by side, phone numbers without a country code, and access tokens.
 
-Every kind holds a digit or ``@``, so the tagger reads all surroundings of those characters, in
+The tagger learns from the surroundings of digits and ``@`` and reads every character of a text, in
 overlapping windows.  Each character takes its tag from the window in which it lies farthest from an
 edge, and spans are formed over the whole text.
 """
@@ -25,6 +25,8 @@ from riskframe.session import table_path
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 WINDOW, STEP, MARGIN = 96, 48, 32
+#: Windows that the tagger reads are longer than those it learns from, so fewer characters are read twice.
+READ, READ_STEP, READ_AT_ONCE = 384, 336, 512
 #: Most windows of the corpus that the tagger is trained on, those with the smallest hash.
 TRAINING_WINDOWS = 4000
 MADE_WINDOWS = 3000
@@ -91,8 +93,8 @@ def regions(text: str) -> list[tuple[int, int]]:
     return [tuple(r) for r in out]
 
 
-def _windows(start: int, end: int) -> range:
-    return range(start, max(start + 1, end - WINDOW + STEP), STEP)
+def _windows(start: int, end: int, width: int = WINDOW, step: int = STEP) -> range:
+    return range(start, max(start + 1, end - width + step), step)
 
 
 def _training_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,35 +178,36 @@ def _plausible(kind: str, part: str) -> bool:
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger finds in each text."""
-    places = [(k, start, end, at) for k, text in enumerate(texts) for start, end in regions(text)
-              for at in _windows(start, end)]
+    places = [(k, at) for k, text in enumerate(texts) if text for at in _windows(0, len(text), READ, READ_STEP)]
     found: list[list[Span]] = [[] for _ in texts]
-    best: dict[tuple[int, int, int], list[np.ndarray]] = {}
-    for first in range(0, len(places), 2048):
-        part = places[first:first + 2048]
-        tags = tagger.decode(np.stack([symbols(texts[k][at:min(at + WINDOW, end)], WINDOW) for k, _, end, at in part]))
-        for (k, start, end, at), own in zip(part, tags, strict=True):
-            tag, depth = best.setdefault((k, start, end), [np.zeros(end - start, np.int64), np.full(end - start, -1)])
-            n = min(WINDOW, end - at)
+    best = {k: (np.zeros(len(text), np.int8), np.full(len(text), -1, np.int16)) for k, text in enumerate(texts) if text}
+    places.sort(key=lambda place: min(len(texts[place[0]]) - place[1], READ))  # short ones together need less padding
+    for first in range(0, len(places), READ_AT_ONCE):
+        part = places[first:first + READ_AT_ONCE]
+        width = min(len(texts[part[-1][0]]) - part[-1][1], READ)
+        tags = tagger.decode(np.stack([symbols(texts[k][at:at + width], width) for k, at in part]))
+        for (k, at), own in zip(part, tags, strict=True):
+            tag, depth = best[k]
+            n = min(width, len(tag) - at)
             place = np.arange(n)
-            inner = np.minimum(place if at > start else n, (n - 1 - place) if at + n < end else n)
-            here = slice(at - start, at - start + n)
+            inner = np.minimum(place if at else np.full(n, n), (n - 1 - place) if at + n < len(tag) else n)
+            here = slice(at, at + n)
             better = inner > depth[here]
-            tag[here] = np.where(better, own[:n], tag[here])
-            depth[here] = np.maximum(inner, depth[here])
-    for (k, start, _), (tag, _) in best.items():
+            tag[here][better] = own[:n][better]
+            depth[here][better] = inner[better]
+    for k, (tag, _) in best.items():
         edges = np.flatnonzero(np.diff(tag, prepend=0, append=0))
         for a, b in zip(edges, edges[1:], strict=False):
             if tag[a]:
-                kind, text = KINDS[tag[a] - 1], texts[k][start + a:start + b]
+                kind, text = KINDS[tag[a] - 1], texts[k][a:b]
                 if kind == "card":  # neighbouring numbers may come as one span
-                    found[k] += [(kind, int(start + a + m.start()), int(start + a + m.end()))
+                    found[k] += [(kind, int(a + m.start()), int(a + m.end()))
                                  for m in _CARD_GROUPS.finditer(text) if luhn(re.sub("[^0-9]", "", m[0]))]
                     continue
                 lead = len(text) - len(text.lstrip(" \n\t\"'.,;:="))
                 text = text.strip(" \n\t\"'.,;:=")
                 if text and _plausible(kind, text):
-                    found[k].append((kind, int(start + a + lead), int(start + a + lead + len(text))))
+                    found[k].append((kind, int(a + lead), int(a + lead + len(text))))
     return found
 
 

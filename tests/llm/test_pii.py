@@ -74,6 +74,19 @@ def test_tagger_on_held_out_windows(tagger):
     assert pii.all_spans(["Version 2.0 of 2024, with 3 parts and no names. " * 50], tagger)[0][1] == []
 
 
+def test_tagger_reads_every_character():
+    address = "someone.at.home"
+
+    class Tags:
+        """Tags the letters of the address."""
+
+        def decode(self, x):
+            return np.isin(x, [ord(c) for c in address]).astype(np.int64)
+    for before in (0, 1, 95, 329, 383, 400, 5000):
+        text = "-" * before + address + "-" * 300  # neither a digit nor an @ anywhere
+        assert pii.tagged_spans(["", text, "-"], Tags()) == [[], [("email", before, before + len(address))], []]
+
+
 def test_documents(spark, tagger):
     texts = [None, "", "no data", "mail a.b@c.org now", "x" * 70_000 + " a@b.co " + "1" * 30_000, "mail a.b@c.org now"]
     docs = spark.createDataFrame([(k if k else None, t, 1, "x") for k, t in enumerate(texts)], SCHEMA)
