@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.functions.columns import nan_free
 from riskframe.operators.unify import UNIFIED_COLUMNS, arrivals_path, group_shared, unify_source
+from riskframe.session import write_parts
 from riskframe.sources.registry import SOURCE_COL, SOURCES, TABLE_SCHEMAS
 
 SURVEY_TABLE = "burnout_survey"
@@ -40,7 +41,7 @@ def start_survey_append(spark: SparkSession, landing_dir: str, unified_dir: str,
     folder = f"{arrivals_path(unified_dir)}/stream_id={stream_id}"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(SOURCE_COL).parquet(f"{folder}/batch_id={batch_id}")
+        write_parts(batch, SOURCE_COL, f"{folder}/batch_id={batch_id}")
 
     writer = (survey_stream(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(append).option("checkpointLocation", checkpoint_dir))
