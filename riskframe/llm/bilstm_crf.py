@@ -72,17 +72,21 @@ class Tagger:
         seen = np.ascontiguousarray(((self.p[f"{side}x"] + self.p[f"{side}b"]) * half).T)
         kept = np.ascontiguousarray((self.p[f"{side}h"] * half).T)
         width, n = x.shape
-        h = c = np.zeros((HIDDEN, n), np.float32)
+        h, c = np.zeros((2, HIDDEN, n), np.float32)
         out = np.empty((width, HIDDEN, n), np.float32)
+        z, own = np.empty((2, 4 * HIDDEN, n), np.float32)
+        i, f, o, g = z.reshape(4, HIDDEN, n)
         for t in range(width) if side == "f" else range(width - 1, -1, -1):
-            z = kept @ h
-            z += seen.take(x[t], axis=1, mode="clip")
+            np.matmul(kept, h, out=z)
+            z += seen.take(x[t], axis=1, out=own, mode="clip")
             np.tanh(z, out=z)
-            gates = z[:3 * HIDDEN]
-            gates += 1
-            gates *= 0.5
-            c = gates[HIDDEN:2 * HIDDEN] * c + gates[:HIDDEN] * z[3 * HIDDEN:]
-            h = np.multiply(gates[2 * HIDDEN:], np.tanh(c), out=out[t])
+            z[:3 * HIDDEN] += 1  # twice each gate; halving is exact and comes last
+            c *= f
+            i *= g
+            c += i
+            c *= 0.5
+            h = np.multiply(o, np.tanh(c, out=g), out=out[t])
+            h *= 0.5
         return out
 
     def emissions(self, x: np.ndarray) -> np.ndarray:
@@ -135,9 +139,27 @@ class Tagger:
                 self.p[k] -= (rate * (1 - step / (steps + 1)) * (m[k] / (1 - 0.9 ** step))
                               / (np.sqrt(v[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
+    def _surely_none(self, e: np.ndarray) -> np.ndarray:
+        """Windows whose likeliest tags are all 0, as a bound on every other sequence shows.
+
+        Any other one enters or leaves tag 0 at least once.  What that costs must exceed all that its tags can gain.
+        """
+        moves = self.p["moves"] - self.p["moves"][0, 0]
+        gain = e[:, 1:].max(1) - e[:, 0] + max(0.0, float(moves[1:, 1:].max()))
+        cost = -max(float(moves[0, 1:].max()), float(moves[1:, 0].max()))
+        # The margin covers rounding.  A sequence without any tag 0 may pay nothing, so it must lose by itself.
+        return (np.maximum(gain, 0).sum(0) < cost - 0.1) & (gain.sum(0) < -0.1)
+
     def decode(self, x: np.ndarray) -> np.ndarray:
         """The likeliest tag sequence of every window (Viterbi)."""
-        e, moves = self.emissions(x), self.p["moves"]
+        e, tags = self.emissions(x), np.zeros(x.shape, np.int64)
+        open_ = np.flatnonzero(~self._surely_none(e))
+        if len(open_):
+            tags[open_] = self._best_tags(e[:, :, open_])
+        return tags
+
+    def _best_tags(self, e: np.ndarray) -> np.ndarray:
+        moves = self.p["moves"]
         score, back = e[0], np.zeros(e.shape, np.int8)
         for t in range(1, len(e)):
             best = score[0] + moves[0][:, None]
@@ -147,9 +169,9 @@ class Tagger:
                 back[t][better] = k
                 np.maximum(best, option, out=best)
             score = best + e[t]
-        tags = np.empty(x.shape, np.int64)
+        tags = np.empty((e.shape[2], len(e)), np.int64)
         tags[:, -1] = score.argmax(0)
-        rows = np.arange(len(x))
+        rows = np.arange(e.shape[2])
         for t in range(len(e) - 1, 0, -1):
             tags[:, t - 1] = back[t][tags[:, t], rows]
         return tags

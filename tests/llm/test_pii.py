@@ -64,6 +64,21 @@ def test_gradients_match_differences():
         assert (ends[0] - ends[1]) / 2e-2 == pytest.approx(g[at], rel=0.05, abs=1e-3)
 
 
+def test_windows_without_tags_need_no_search(monkeypatch):
+    rng, search, searched = np.random.default_rng(5), Tagger._best_tags, []
+    monkeypatch.setattr(Tagger, "_best_tags", lambda self, e: searched.append(e.shape[2]) or search(self, e))
+    tagged = 0
+    for seed in range(60):
+        model = Tagger(4, seed)
+        model.p["moves"] = rng.normal(-1, 1, (4, 4)).astype(np.float32)
+        model.p["bias"][0] = rng.uniform(0, 4)
+        x = rng.integers(0, 128, (100, rng.integers(1, 12)))
+        want = search(model, model.emissions(x))
+        assert (model.decode(x) == want).all()
+        tagged += int(want.any(axis=1).sum())
+    assert 0 < tagged <= sum(searched) < 6000
+
+
 def test_tagger_on_held_out_windows(tagger):
     held = pii.made_windows(400, seed=99)
     got = tagger.decode(np.stack([symbols(p, pii.WINDOW) for p, _ in held]))
