@@ -60,6 +60,30 @@ def test_stops_after_the_best_round_and_goes_on(rows):
     assert len(more.model.trees) == best + 3 and more.losses[-1] < found.losses[best]
 
 
+def test_a_round_takes_one_job(spark, rows):
+    context, params = spark.sparkContext, dict(PARAMS, maxIter=40, maxDepth=6)
+    context.setJobGroup("one fit", "")
+    try:
+        model = fit_gbt(rows, params)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = len(context.statusTracker().getJobIdsForGroup("one fit"))
+    assert len(model.trees) == 40 and max(t.depth for t in model.trees) == 6
+    assert jobs < 40 + 6 + 30  # and some to prepare the rows and to save the model
+
+
+def test_trees_are_those_of_plain_boosting_at_first(spark):
+    """Made-up rows with one best comparison: the first tree must find it and its exact leaf values."""
+    frame = spark.range(100).select(array_to_vector(F.array(F.col("id").cast("double"), F.lit(1.0))).alias("features"),
+                                    (F.col("id") >= 60).cast("int").alias("burnout_target"), F.lit(False).alias("held_out"))
+    found = boost(frame, weighted_loss(1.0), dict(maxIter=2, stepSize=0.5, maxDepth=1, maxBins=200))
+    root = found.model.trees[0]._call_java("rootNode")
+    assert (root.split().featureIndex(), root.split().threshold()) == (0, 59.5)
+    # At even odds, a Newton step is the gradient 1/2 over the curvature 1/4.
+    assert (root.leftChild().prediction(), root.rightChild().prediction()) == pytest.approx((-2, 2))
+    assert found.losses == pytest.approx([math.log(1 + math.exp(-1)), found.losses[1]]) and found.losses[1] < found.losses[0]
+
+
 def test_scores_after_every_round(spark, rows, tmp_path):
     model = fit_gbt(rows, dict(PARAMS, maxIter=6))
     short = first_rounds(spark, model, 4)
